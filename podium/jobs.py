@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from podium.functions.keys import row_md5 as _row_md5
-from podium.plans import model, reports
-from podium.sources.raw import read_raw, read_table
+from podium.plans import landed, load, model, reports
+from podium.session import fresh_database, scratch_path
+from podium.sources import csvtext, landing
+from podium.sources.raw import read_landing, read_raw, read_table
 
 
 def _curated(spark: SparkSession, data_dir: str, four_key: bool = False) -> model.Curated:
@@ -83,3 +85,92 @@ def top_host_cities(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     c = _curated(spark, data_dir)
     return reports.report_suite(c.regions, c.athletes, c.event_results)
+
+
+# --- landed objects ----------------------------------------------------------
+
+def file_stems(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.file_stems(read_landing(spark, data_dir).select("path"))
+
+
+def list_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.list_source_files(read_landing(spark, data_dir))
+
+
+def _eligible(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.eligible_objects(read_landing(spark, data_dir))
+
+
+def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return csvtext.csv_scan(_eligible(spark, data_dir))
+
+
+def csv_null_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    return csvtext.null_token_counts(_eligible(spark, data_dir))
+
+
+def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    return csvtext.infer_types(_eligible(spark, data_dir))
+
+
+def csv_folder_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    objects = _eligible(spark, data_dir)
+    landing.require_any(objects)
+    return csvtext.folder_tables(objects)
+
+
+def redelivered_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landed.redelivered_objects(read_landing(spark, data_dir))
+
+
+def quarantine_malformed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Malformed records, written to a side table under the work folder."""
+    side = scratch_path(spark, "quarantine")
+    landed.malformed_records(read_landing(spark, data_dir)).write.parquet(side)
+    return spark.read.parquet(side)
+
+
+def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    records = csvtext.parsed_records(landing.eligible_objects(read_landing(spark, data_dir)))
+    return landed.conform_results(records)
+
+
+def validate_landing_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landed.validate(read_landing(spark, data_dir), read_table(spark, data_dir, "region_codes"))
+
+
+# --- checks and loads ----------------------------------------------------------
+
+def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load.check_primary_keys(_curated(spark, data_dir))
+
+
+def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load.check_foreign_keys(_curated(spark, data_dir))
+
+
+def run_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the stored raw tables into a fresh database, twice; the second run
+    must leave every table as the first left it."""
+    database = fresh_database(spark, "games")
+    tables = _curated(spark, data_dir).tables()
+    first = load.load_curated(spark, database, tables).collect()
+    second = load.load_curated(spark, database, tables)
+    return _same_counts(spark, first, second)
+
+
+def reload_from_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the curated tables from every eligible landed object, in one batch."""
+    raw = landed.landed_raw_tables(read_landing(spark, data_dir), read_table(spark, data_dir, "region_codes"))
+    database = fresh_database(spark, "games")
+    tables = model.build_curated(raw).tables()
+    first = load.load_curated(spark, database, tables).collect()
+    second = load.load_curated(spark, database, tables)
+    return _same_counts(spark, first, second)
+
+
+def _same_counts(spark: SparkSession, first, second: DataFrame) -> DataFrame:
+    again = second.collect()
+    if sorted(map(tuple, first)) != sorted(map(tuple, again)):
+        raise RuntimeError(f"rerun changed the tables: {first} then {again}")
+    return second

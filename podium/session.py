@@ -30,6 +30,7 @@ def build_session(master: str | None = None, app_name: str = "podium", **conf: s
         builder = builder.master(master)
     settings = {
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         **RUNTIME_CONF,
