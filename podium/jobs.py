@@ -8,9 +8,12 @@ write (loads, streams, side tables) do so under ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from podium.functions.keys import row_md5 as _row_md5
-from podium.plans import landed, load, model, reports
+from podium.operators.sampling import stratified_sample
+from podium.operators.sketches import heavy_hitters
+from podium.plans import analysis, landed, load, medal_model, model, people, reports
 from podium.session import fresh_database, scratch_path
 from podium.sources import csvtext, landing
 from podium.sources.raw import read_landing, read_raw, read_table
@@ -174,3 +177,117 @@ def _same_counts(spark: SparkSession, first, second: DataFrame) -> DataFrame:
     if sorted(map(tuple, first)) != sorted(map(tuple, again)):
         raise RuntimeError(f"rerun changed the tables: {first} then {again}")
     return second
+
+
+# --- extended reports ------------------------------------------------------------
+
+def edition_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = _curated(spark, data_dir)
+    return analysis.edition_summary(c.regions, c.athletes, c.event_results)
+
+
+def events_per_sport_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.events_per_sport_by_decade(_curated(spark, data_dir).event_results)
+
+
+def top_medal_athletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = _curated(spark, data_dir)
+    return analysis.top_medal_athletes(c.athletes, c.event_results)
+
+
+def multi_team_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = _curated(spark, data_dir)
+    return analysis.multi_team_identities(c.athletes, c.union)
+
+
+def athlete_career_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.athlete_career_span(_curated(spark, data_dir).event_results)
+
+
+def region_first_medal(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = _curated(spark, data_dir)
+    return analysis.region_first_medal(c.regions, c.athletes, c.event_results)
+
+
+def female_share_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = _curated(spark, data_dir)
+    return analysis.female_share_by_decade(c.athletes, c.event_results)
+
+
+def age_quartiles_by_sport(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.age_quartiles_by_sport(union_seasons(spark, data_dir))
+
+
+def approx_age_quartiles_by_sport(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.approx_age_quartiles_by_sport(union_seasons(spark, data_dir))
+
+
+def region_code_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.region_code_aliases(build_regions(spark, data_dir))
+
+
+def name_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.name_variant_groups(build_athletes(spark, data_dir))
+
+
+def duplicate_entry_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = read_raw(spark, data_dir)
+    return analysis.duplicate_entry_report({"summer_entries": raw.summer, "winter_entries": raw.winter})
+
+
+def medal_events_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = _curated(spark, data_dir)
+    return analysis.medal_events_by_team(c.athletes, c.event_results)
+
+
+def body_metrics_by_sport(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.body_metrics_by_sport(dedup_rows(spark, data_dir))
+
+
+def repeat_host_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.repeat_host_cities(_curated(spark, data_dir).event_results)
+
+
+def participation_by_region_and_sex(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = _curated(spark, data_dir)
+    return analysis.participation_by_region_and_sex(c.regions, c.athletes, c.event_results)
+
+
+def medal_table_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = _curated(spark, data_dir)
+    return analysis.medal_table_by_region(c.regions, c.athletes, c.event_results)
+
+
+def medal_table_by_edition(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = _curated(spark, data_dir)
+    return analysis.medal_table_by_edition(c.regions, c.athletes, c.event_results)
+
+
+def approx_region_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = _curated(spark, data_dir)
+    return analysis.approx_region_distribution(reports.region_counts(c.regions, c.athletes))
+
+
+def approx_distinct_athletes_per_edition(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.approx_distinct_athletes_per_edition(_curated(spark, data_dir).event_results)
+
+
+def heavy_medal_teams(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = _curated(spark, data_dir)
+    teams = reports.medal_rows_with_team(c.athletes, c.event_results).select("TEAM")
+    found = heavy_hitters(teams, "TEAM", support=0.005, error=0.001)
+    return found.select("TEAM", F.col("ESTIMATE").alias("MEDALS_ESTIMATE"))
+
+
+def sample_entries_by_edition(spark: SparkSession, data_dir: str) -> DataFrame:
+    summer = read_table(spark, data_dir, "summer_entries")
+    return stratified_sample(summer, ["Year", "Season"], fraction=0.01, seed=20240726)
+
+
+def athlete_person_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return people.person_clusters(build_athletes(spark, data_dir))
+
+
+def medal_chance_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = _curated(spark, data_dir)
+    return medal_model.medal_chance(c.union, c.regions)
