@@ -70,7 +70,9 @@ def medal_table_by_edition(regions: DataFrame, athletes: DataFrame, event_result
 def region_first_medal(regions: DataFrame, athletes: DataFrame, event_results: DataFrame) -> DataFrame:
     rows = medal_rows_with_region(regions, athletes, event_results)
     year = F.col("YEAR")
-    first = F.min(F.when(year.isNotNull(), F.struct(year.alias("y"), F.col("SEASON").alias("s"))))
+    season = F.col("SEASON")
+    first = F.min(F.when(year.isNotNull(), F.struct(year.alias("y"), season.isNull().alias("no_season"),
+                                                    season.alias("s"))))
     return (rows.groupBy("REGION")
             .agg(F.min(year).alias("FIRST_MEDAL_YEAR"),
                  F.min(F.when(F.col("MEDAL") == "Gold", year)).alias("FIRST_GOLD_YEAR"),
