@@ -34,7 +34,7 @@ def landed_records(landing: DataFrame, strict: bool = True) -> DataFrame:
     return records.checkpoint(eager=True)
 
 
-def folder_type_map(records: DataFrame) -> dict[str, dict[str, str]]:
+def folder_type_map(records: DataFrame, folders=FOLDERS) -> dict[str, dict[str, str]]:
     """Inferred type per column, per folder (one small row per folder column)."""
     cells = records.select("path", "folder", "RECORD", "fields",
                            F.posexplode("columns").alias("p", "COLUMN_NAME"))
@@ -46,7 +46,7 @@ def folder_type_map(records: DataFrame) -> dict[str, dict[str, str]]:
         F.count(F.when(v.isNotNull() & ~v.rlike(csvtext.DECIMAL_PATTERN), 1)).alias("not_decimal"),
         F.count(F.when(v.isNotNull() & ~v.isin(*csvtext.BOOLEAN_SPELLINGS), 1)).alias("not_boolean"),
         F.min("p").alias("first_position"))
-    out: dict[str, dict[str, str]] = {f: {} for f in FOLDERS}
+    out: dict[str, dict[str, str]] = {f: {} for f in folders}
     for r in stats.orderBy("folder", "first_position", "COLUMN_NAME").collect():
         if r["n"] == 0:
             t = "double"
@@ -58,7 +58,7 @@ def folder_type_map(records: DataFrame) -> dict[str, dict[str, str]]:
             t = "boolean"
         else:
             t = "string"
-        out[r["folder"]][r["COLUMN_NAME"]] = t
+        out.setdefault(r["folder"], {})[r["COLUMN_NAME"]] = t
     return out
 
 
