@@ -15,6 +15,9 @@ from podium.operators.sampling import stratified_sample
 from podium.operators.sketches import heavy_hitters
 from podium.plans import analysis, landed, load, medal_model, model, people, reports
 from podium.session import fresh_database, scratch_path
+from podium.streaming import entries, refresh
+from podium.streaming import landing as landing_streams
+from podium.streaming.common import stream_table
 from podium.sources import csvtext, landing
 from podium.sources.raw import read_landing, read_raw, read_table
 
@@ -291,3 +294,51 @@ def athlete_person_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def medal_chance_model(spark: SparkSession, data_dir: str) -> DataFrame:
     c = _curated(spark, data_dir)
     return medal_model.medal_chance(c.union, c.regions)
+
+
+# --- streaming -------------------------------------------------------------------
+
+def streaming_dedup_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = scratch_path(spark, "dedup-stream")
+    stream = stream_table(spark, data_dir, "summer_entries.parquet")
+    entries.dedup_stream(stream, f"{root}/rows", f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/rows")
+
+
+def streaming_medal_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = scratch_path(spark, "medal-standings")
+    regions = model.build_regions(read_table(spark, data_dir, "region_codes"))
+    job = entries.MedalStandings(root, regions)
+    job.run(stream_table(spark, data_dir, "summer_entries.parquet"),
+            stream_table(spark, data_dir, "winter_entries.parquet"), f"{root}/checkpoint")
+    return spark.read.parquet(job.output)
+
+
+def streaming_hourly_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = scratch_path(spark, "hourly-arrivals")
+    job = landing_streams.HourlyArrivals(root)
+    job.run(stream_table(spark, data_dir, "landing_files.parquet"), f"{root}/checkpoint")
+    return job.result(spark)
+
+
+def streaming_landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = scratch_path(spark, "landing-quarantine")
+    job = landing_streams.LandingQuarantine(root)
+    job.run(stream_table(spark, data_dir, "landing_files.parquet"), f"{root}/checkpoint")
+    return job.result(spark)
+
+
+def streaming_first_seen_athletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = scratch_path(spark, "first-seen")
+    job = landing_streams.FirstSeenAthletes(root)
+    job.run(stream_table(spark, data_dir, "landing_files.parquet"), f"{root}/checkpoint")
+    return job.result(spark)
+
+
+def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = scratch_path(spark, "incremental-refresh")
+    job = refresh.IncrementalRefresh(root, fresh_database(spark, "games"),
+                                     read_table(spark, data_dir, "region_codes"))
+    job.load_codes(spark)
+    job.run(stream_table(spark, data_dir, "landing_files.parquet"), f"{root}/checkpoint")
+    return job.counts(spark)
