@@ -155,31 +155,17 @@ def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.check_foreign_keys(_curated(spark, data_dir))
 
 
-def run_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the stored raw tables into a fresh database, twice; the second run
-    must leave every table as the first left it."""
-    database = fresh_database(spark, "games")
-    tables = _curated(spark, data_dir).tables()
-    first = load.load_curated(spark, database, tables).collect()
-    second = load.load_curated(spark, database, tables)
-    return _same_counts(spark, first, second)
+def run_full_load(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Load the stored raw tables into the keyed tables of ``database`` (a fresh
+    one by default); rerunning into the same database changes nothing."""
+    return load.load_model(spark, database or fresh_database(spark, "games"),
+                           model.build_curated(read_raw(spark, data_dir)))
 
 
-def reload_from_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+def reload_from_landing(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Rebuild the curated tables from every eligible landed object, in one batch."""
     raw = landed.landed_raw_tables(read_landing(spark, data_dir), read_table(spark, data_dir, "region_codes"))
-    database = fresh_database(spark, "games")
-    tables = model.build_curated(raw).tables()
-    first = load.load_curated(spark, database, tables).collect()
-    second = load.load_curated(spark, database, tables)
-    return _same_counts(spark, first, second)
-
-
-def _same_counts(spark: SparkSession, first, second: DataFrame) -> DataFrame:
-    again = second.collect()
-    if sorted(map(tuple, first)) != sorted(map(tuple, again)):
-        raise RuntimeError(f"rerun changed the tables: {first} then {again}")
-    return second
+    return load.load_model(spark, database or fresh_database(spark, "games"), model.build_curated(raw))
 
 
 # --- extended reports ------------------------------------------------------------
