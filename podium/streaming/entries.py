@@ -51,8 +51,9 @@ class MedalStandings:
     """
 
     def __init__(self, root: str, regions: DataFrame):
-        self.teams = BatchLog(f"{root}/teams")
-        self.medals = BatchLog(f"{root}/medals")
+        self.teams = BatchLog(f"{root}/teams", "ident string, NOC string, Team string")
+        self.medals = BatchLog(f"{root}/medals", "ident string, NOC string, GOLD bigint, SILVER bigint, "
+                                                 "BRONZE bigint, TOTAL bigint")
         self.output = f"{root}/standings"
         self.regions = regions
 

@@ -28,7 +28,8 @@ class HourlyArrivals:
     """
 
     def __init__(self, root: str):
-        self.log = BatchLog(f"{root}/windows")
+        self.log = BatchLog(f"{root}/windows", "FOLDER string, WINDOW_START timestamp, OBJECTS bigint, "
+                                               "BYTES bigint")
 
     def run(self, landing: DataFrame, checkpoint: str) -> None:
         counts = (landing.select(folder_of().alias("FOLDER"), "modified_at", "size_bytes")
@@ -65,8 +66,9 @@ class LandingQuarantine:
     """
 
     def __init__(self, root: str):
-        self.rejected = BatchLog(f"{root}/rejected")
-        self.digests = BatchLog(f"{root}/digests")
+        self.rejected = BatchLog(f"{root}/rejected", "PATH string, REASON string, MODIFIED_AT timestamp")
+        self.digests = BatchLog(f"{root}/digests", "path string, folder string, modified_at timestamp, "
+                                                   "size_bytes bigint, digest string")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         reasoned = batch.select("path", "modified_at", "size_bytes", "body", rejection_reason().alias("REASON"))
@@ -102,7 +104,8 @@ class FirstSeenAthletes:
     """
 
     def __init__(self, root: str):
-        self.log = BatchLog(f"{root}/first_seen")
+        self.log = BatchLog(f"{root}/first_seen", "ATHLETEID string, FIRST_SEEN_AT timestamp, "
+                                                  "FIRST_PATH string")
 
     @staticmethod
     def _value(name: str) -> Column:
