@@ -52,3 +52,16 @@ def null_safe_equal(left: DataFrame, right: DataFrame, cols: Sequence[str]):
 
 def count_rows(name: str = "n"):
     return F.count(F.lit(1)).alias(name)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin a frame over the cluster when its input yields too few
+    partitions for CPU-heavy per-row work (e.g. one large file or row group).
+
+    Inputs that already arrive in enough partitions are left alone, so large
+    inputs pay no extra shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

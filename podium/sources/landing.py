@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from podium.operators.rows import spread
+
 DROP_PREFIX = "s3a://games-landing/raw/"
 SUMMER_FOLDER = "athletes_summer_games"
 WINTER_FOLDER = "athletes_winter_games"
@@ -71,9 +73,11 @@ def eligible_objects(landing: DataFrame, prefix: str = DROP_PREFIX,
     """Eligible objects with FOLDER and STEM; the body only when asked for."""
     cols = ["path", "modified_at", "size_bytes"] + (["body"] if with_body else [])
     name = name_in_folder(prefix)
-    return (landing.select(*cols).where(eligible(prefix, folders))
-            .withColumn("folder", folder_of(prefix))
-            .withColumn("stem", F.regexp_replace(name, r"\.csv$", "")))
+    objects = (landing.select(*cols).where(eligible(prefix, folders))
+               .withColumn("folder", folder_of(prefix))
+               .withColumn("stem", F.regexp_replace(name, r"\.csv$", "")))
+    # Parsing is CPU-heavy: make sure the objects are spread over all cores.
+    return spread(objects) if with_body else objects
 
 
 def require_folders(objects: DataFrame, folders: Sequence[str] = FOLDERS) -> None:
