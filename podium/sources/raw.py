@@ -12,6 +12,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from podium.operators.rows import spread
+
 REGION_CODES = "region_codes"
 SUMMER_ENTRIES = "summer_entries"
 WINTER_ENTRIES = "winter_entries"
@@ -26,6 +28,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A raw table spread over all cores when its files give fewer partitions
+    (e.g. one file with one row group); large inputs are left as read."""
+    return spread(read_table(spark, data_dir, name))
+
+
 @dataclass(frozen=True)
 class RawTables:
     """The three raw inputs of the curated model."""
@@ -38,8 +46,8 @@ class RawTables:
 def read_raw(spark: SparkSession, data_dir: str) -> RawTables:
     return RawTables(
         region_codes=read_table(spark, data_dir, REGION_CODES),
-        summer=read_table(spark, data_dir, SUMMER_ENTRIES),
-        winter=read_table(spark, data_dir, WINTER_ENTRIES),
+        summer=read_spread(spark, data_dir, SUMMER_ENTRIES),
+        winter=read_spread(spark, data_dir, WINTER_ENTRIES),
     )
 
 
