@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from podium.functions.keys import encode_fields
 from podium.operators.rows import drop_label
 from podium.plans.model import IDENTITY, UNION_COLUMNS
-from podium.streaming.common import BatchLog, run_to_end
+from podium.streaming.common import BATCH_COLUMN, BatchLog, run_to_end
 
 
 def dedup_stream(entries: DataFrame, output: str, checkpoint: str, label: str = "idx") -> None:
@@ -33,57 +33,87 @@ def _season_rows(stream: DataFrame, season: str) -> DataFrame:
     return rows.select(*cols, F.lit(season).alias("list"))
 
 
+MEDALS = ("GOLD", "SILVER", "BRONZE", "TOTAL")
+
+
 class MedalStandings:
     """Live medal table per region over streams of summer and winter entries.
 
     An entry with a medal counts once for every athlete row of its (Name,
     Sex, NOC), i.e. once per distinct team listed under that identity, and
     its region comes from the identity's code.  So the table is a sum over
-    identities of (number of teams) x (medal counts), and each batch only
-    appends two compact per-batch logs:
-
-    * ``teams``:  new distinct (identity, team) pairs
-    * ``medals``: medal counts of the batch's new distinct entries per identity
-
-    after which the standings are recomputed from those logs (one row per
-    identity, not per entry) and written out.  A team that appears late
-    multiplies the identity's earlier medals too, as in the batch model.
+    identities of k (number of teams) x m (medal counts).  Each batch of new
+    distinct entries appends, bucketed by identity:
+
+    * ``teams``:  its distinct (identity, team) pairs
+    * ``medals``: its medal counts per identity
+
+    then computes, for the identities it touched only, the change
+    k_new * m_new - k_old * m_old, adds it to the running totals per code
+    (one small row per code, kept per batch) and writes the standings per
+    region.  A team that appears late multiplies the identity's earlier medals
+    too, as in the batch model.  Work per batch follows the touched
+    identities, not the history.
     """
 
-    def __init__(self, root: str, regions: DataFrame):
-        self.teams = BatchLog(f"{root}/teams", "ident string, NOC string, Team string")
+    def __init__(self, root: str, regions: DataFrame, buckets: int = 64):
+        self.buckets = buckets
+        self.teams = BatchLog(f"{root}/teams", "ident string, NOC string, Team string, bucket int",
+                              partition_by=["bucket"])
         self.medals = BatchLog(f"{root}/medals", "ident string, NOC string, GOLD bigint, SILVER bigint, "
-                                                 "BRONZE bigint, TOTAL bigint")
+                                                 "BRONZE bigint, TOTAL bigint, bucket int", partition_by=["bucket"])
+        self.totals = BatchLog(f"{root}/totals", "NOC string, GOLD bigint, SILVER bigint, BRONZE bigint, "
+                                                 "TOTAL bigint")
         self.output = f"{root}/standings"
         self.regions = regions
 
+    def _bucket(self):
+        return F.pmod(F.xxhash64("ident"), F.lit(self.buckets)).cast("int")
+
+    def _state(self, spark: SparkSession, touched: DataFrame, buckets: list, upto: int) -> DataFrame:
+        """k and m per touched identity from the logs of batches <= upto."""
+        def scoped(log: BatchLog) -> DataFrame:
+            return (log.read(spark).where(F.col("bucket").isin(buckets) & (F.col(BATCH_COLUMN) <= upto))
+                    .join(touched, "ident", "left_semi"))
+        k = scoped(self.teams).select("ident", "Team").distinct().groupBy("ident").agg(
+            F.count(F.lit(1)).alias("k"))
+        m = scoped(self.medals).groupBy("ident", "NOC").agg(*[F.sum(c).alias(c) for c in MEDALS])
+        return m.join(k, "ident", "left").select(
+            "ident", "NOC", *[(F.col(c) * F.coalesce(F.col("k"), F.lit(0))).alias(c) for c in MEDALS])
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        keyed = batch.withColumn("ident", encode_fields(*IDENTITY))
-        self.teams.write(keyed.select("ident", "NOC", "Team").distinct(), batch_id)
+        keyed = batch.withColumn("ident", encode_fields(*IDENTITY)).withColumn("bucket", self._bucket())
+        self.teams.write(keyed.select("ident", "NOC", "Team", "bucket").distinct(), batch_id)
         medal = F.col("Medal")
         self.medals.write(
-            keyed.where(medal.isNotNull()).groupBy("ident", "NOC").agg(
+            keyed.where(medal.isNotNull()).groupBy("ident", "NOC", "bucket").agg(
                 F.count(F.when(medal == "Gold", 1)).alias("GOLD"),
                 F.count(F.when(medal == "Silver", 1)).alias("SILVER"),
                 F.count(F.when(medal == "Bronze", 1)).alias("BRONZE"),
                 F.count(F.lit(1)).alias("TOTAL")), batch_id)
-        self.standings(spark).write.mode("overwrite").parquet(self.output)
-
-    def standings(self, spark: SparkSession) -> DataFrame:
-        teams = (self.teams.read(spark).select("ident", "Team").distinct()
-                 .groupBy("ident").agg(F.count(F.lit(1)).alias("k")))
-        medals = self.medals.read(spark).groupBy("ident", "NOC").agg(
-            *[F.sum(c).alias(c) for c in ("GOLD", "SILVER", "BRONZE", "TOTAL")])
-        per_ident = medals.join(teams, "ident").select(
-            "NOC", *[(F.col(c) * F.col("k")).alias(c) for c in ("GOLD", "SILVER", "BRONZE", "TOTAL")])
+        touched = keyed.select("ident").distinct()
+        buckets = [r[0] for r in keyed.select("bucket").distinct().collect()]
+        new = self._state(spark, touched, buckets, batch_id)
+        old = self._state(spark, touched, buckets, batch_id - 1)
+        delta = (new.unionByName(old.select("ident", "NOC", *[(-F.col(c)).alias(c) for c in MEDALS]))
+                 .groupBy("NOC").agg(*[F.sum(c).alias(c) for c in MEDALS]))
+        previous = self.totals.read(spark).where(F.col(BATCH_COLUMN) < batch_id)
+        last = previous.agg(F.max(BATCH_COLUMN)).first()[0]
+        base = previous.where(F.col(BATCH_COLUMN) == last).drop(BATCH_COLUMN) if last is not None \
+            else delta.limit(0)
+        totals = base.unionByName(delta).groupBy("NOC").agg(*[F.sum(c).cast("bigint").alias(c) for c in MEDALS])
+        self.totals.write(totals, batch_id)
+        self.standings(spark, batch_id).write.mode("overwrite").parquet(self.output)
+
+    def standings(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        totals = self.totals.read(spark).where(F.col(BATCH_COLUMN) == batch_id)
         r = self.regions.select(F.col("NOC").alias("r_noc"), "REGION")
-        with_region = per_ident.join(r, per_ident["NOC"] == r["r_noc"], "left")
-        return with_region.groupBy("REGION").agg(
-            *[F.sum(c).cast("bigint").alias(c) for c in ("GOLD", "SILVER", "BRONZE", "TOTAL")])
+        with_region = totals.join(r, totals["NOC"] == r["r_noc"], "left")
+        return (with_region.groupBy("REGION").agg(*[F.sum(c).cast("bigint").alias(c) for c in MEDALS])
+                .where(F.col("TOTAL") > 0))
 
     def run(self, summer: DataFrame, winter: DataFrame, checkpoint: str) -> None:
         rows = _season_rows(summer, "summer").unionByName(_season_rows(winter, "winter"))
         distinct_rows = rows.dropDuplicates()
         run_to_end(distinct_rows.writeStream.foreachBatch(self.process), checkpoint)
-
