@@ -137,8 +137,9 @@ def quarantine_malformed_records(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    records = csvtext.parsed_records(landing.eligible_objects(read_landing(spark, data_dir)))
-    return landed.conform_results(records)
+    objects = landing.eligible_objects(read_landing(spark, data_dir))
+    landed.require_result_columns(objects)
+    return landed.conform_results(csvtext.parsed_records(objects))
 
 
 def validate_landing_batch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,6 +81,19 @@ def landed_raw_tables(landing: DataFrame, region_codes: DataFrame,
     return RawTables(region_codes=regions, summer=summer, winter=winter)
 
 
+def require_result_columns(objects: DataFrame, folder: str = SUMMER_FOLDER) -> None:
+    """Fail, naming the object, when a header lacks one of the result columns
+    (matched ignoring case).  Reads headers only; brings back a few rows at most."""
+    heads = csvtext.header_columns(objects.where(F.col("folder") == folder))
+    have = heads.groupBy("path").agg(F.collect_set(F.lower("COLUMN_NAME")).alias("have"))
+    need = F.array(*[F.lit(source.lower()) for source, _, _ in RESULT_TYPES])
+    lacking = have.select("path", F.array_except(need, F.col("have")).alias("missing")) \
+        .where(F.size("missing") > 0).limit(5).collect()
+    if lacking:
+        shown = "; ".join(f"{r.path} lacks {', '.join(r.missing)}" for r in lacking)
+        raise ValueError(f"objects lack result columns: {shown}")
+
+
 def conform_results(records: DataFrame, folder: str = SUMMER_FOLDER) -> DataFrame:
     """Landed result columns matched by name (ignoring case) and typed.
 

@@ -109,3 +109,18 @@ def test_listing_fails_naming_an_empty_folder(spark):
                                "path string, modified_at timestamp, size_bytes bigint, body string")
     with pytest.raises(ValueError, match="athletes_summer_games"):
         landing.list_source_files(df)
+
+
+def test_header_only_columns_are_typed_as_double(spark):
+    objs = spark.createDataFrame([("a.csv", "f", None, ",x\n1,5\n"), ("b.csv", "f", None, ",x,y\n")],
+                                 "path string, folder string, modified_at timestamp, body string")
+    got = {r.COLUMN_NAME: (r.INFERRED_TYPE, r.VALUES) for r in csvtext.infer_types(objs).collect()}
+    assert got == {"x": ("bigint", 1), "y": ("double", 0)}
+
+
+def test_conform_fails_on_header_lacking_a_result_column(spark):
+    from podium.plans.landed import require_result_columns
+    objs = spark.createDataFrame([("a.csv", "athletes_summer_games", None, ",Year,season,City,Sport,Event\n")],
+                                 "path string, folder string, modified_at timestamp, body string")
+    with pytest.raises(ValueError, match="medal"):
+        require_result_columns(objs)
