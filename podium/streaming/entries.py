@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from podium.functions.keys import encode_fields
 from podium.operators.rows import drop_label
 from podium.plans.model import IDENTITY, UNION_COLUMNS
-from podium.streaming.common import BATCH_COLUMN, BatchLog, run_to_end
+from podium.streaming.common import BATCH_COLUMN, BatchLog, reuse_batch, run_to_end
 
 
 def dedup_stream(entries: DataFrame, output: str, checkpoint: str, label: str = "idx") -> None:
@@ -56,7 +56,7 @@ class MedalStandings:
     identities, not the history.
     """
 
-    def __init__(self, root: str, regions: DataFrame, buckets: int = 64):
+    def __init__(self, root: str, regions: DataFrame, buckets: int = 16):
         self.buckets = buckets
         self.teams = BatchLog(f"{root}/teams", "ident string, NOC string, Team string, bucket int",
                               partition_by=["bucket"])
@@ -94,15 +94,19 @@ class MedalStandings:
                 F.count(F.lit(1)).alias("TOTAL")), batch_id)
         touched = keyed.select("ident").distinct()
         buckets = [r[0] for r in keyed.select("bucket").distinct().collect()]
-        new = self._state(spark, touched, buckets, batch_id)
-        old = self._state(spark, touched, buckets, batch_id - 1)
-        delta = (new.unionByName(old.select("ident", "NOC", *[(-F.col(c)).alias(c) for c in MEDALS]))
-                 .groupBy("NOC").agg(*[F.sum(c).alias(c) for c in MEDALS]))
-        previous = self.totals.read(spark).where(F.col(BATCH_COLUMN) < batch_id)
-        last = previous.agg(F.max(BATCH_COLUMN)).first()[0]
-        base = previous.where(F.col(BATCH_COLUMN) == last).drop(BATCH_COLUMN) if last is not None \
-            else delta.limit(0)
-        totals = base.unionByName(delta).groupBy("NOC").agg(*[F.sum(c).cast("bigint").alias(c) for c in MEDALS])
+        # Running totals per code = previous totals + new contributions of the
+        # touched identities - their old contributions (none before the first
+        # version of the totals).
+        parts = [self._state(spark, touched, buckets, batch_id).select("NOC", *MEDALS)]
+        previous = self.totals.last_batch(spark, before=batch_id)
+        if previous is not None:
+            old = self._state(spark, touched, buckets, batch_id - 1)
+            parts.append(old.select("NOC", *[(-F.col(c)).alias(c) for c in MEDALS]))
+            parts.append(self.totals.read(spark).where(F.col(BATCH_COLUMN) == previous).select("NOC", *MEDALS))
+        combined = parts[0]
+        for part in parts[1:]:
+            combined = combined.unionByName(part)
+        totals = combined.groupBy("NOC").agg(*[F.sum(c).cast("bigint").alias(c) for c in MEDALS])
         self.totals.write(totals, batch_id)
         self.standings(spark, batch_id).write.mode("overwrite").parquet(self.output)
 
@@ -116,4 +120,4 @@ class MedalStandings:
     def run(self, summer: DataFrame, winter: DataFrame, checkpoint: str) -> None:
         rows = _season_rows(summer, "summer").unionByName(_season_rows(winter, "winter"))
         distinct_rows = rows.dropDuplicates()
-        run_to_end(distinct_rows.writeStream.foreachBatch(self.process), checkpoint)
+        run_to_end(distinct_rows.writeStream.foreachBatch(reuse_batch(self.process)), checkpoint)

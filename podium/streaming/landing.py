@@ -14,7 +14,7 @@ from podium.functions.keys import row_md5
 from podium.sources import csvtext
 from podium.sources.landing import (DROP_PREFIX, ENTRY_FOLDERS, FOLDERS, eligible, folder_of,
                                     name_in_folder)
-from podium.streaming.common import BatchLog, run_to_end
+from podium.streaming.common import BatchLog, reuse_batch, run_to_end
 
 
 class HourlyArrivals:
@@ -80,7 +80,7 @@ class LandingQuarantine:
             F.sha2(F.col("body"), 256).alias("digest")), batch_id)
 
     def run(self, landing: DataFrame, checkpoint: str) -> None:
-        run_to_end(landing.writeStream.foreachBatch(self.process), checkpoint)
+        run_to_end(landing.writeStream.foreachBatch(reuse_batch(self.process)), checkpoint)
 
     def result(self, spark: SparkSession) -> DataFrame:
         objects = self.digests.read(spark).drop("batch_id").distinct()
