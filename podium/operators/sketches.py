@@ -13,11 +13,17 @@ memory per task stays bounded whatever the number of distinct items.
 from __future__ import annotations
 
 import math
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Functions of this module run inside Python workers; pickling them by value
+# means executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _NULL = object()
 
 
