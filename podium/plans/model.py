@@ -7,9 +7,10 @@
                    (Name, Sex, NOC), null equal to null; identical pairs are
                    numbered 1..n so each keeps its own repeatable ID
 
-Plan shape: each entry list is de-duplicated with a partial hash aggregate,
-the union is counted per (identity, result columns) - again partial - and only
-those counts are joined to the athlete rows.  Identical rows are numbered by
+Plan shape: both entry lists are stacked with a list tag and de-duplicated in
+one partial hash aggregate, the result is counted per (identity, result
+columns) - again partial - and only those counts are joined to the athlete
+rows.  Identical rows are numbered by
 exploding their count, which needs no sort and no window, and the four-key
 variant needs no join at all because its athlete ID is a hash of the entry's
 own fields.
@@ -63,8 +64,13 @@ def union_seasons(summer: DataFrame, winter: DataFrame) -> DataFrame:
     """Both de-duplicated entry lists stacked by column name.
 
     A row present in both lists stays twice; columns one side lacks are null.
+    The lists are stacked first, tagged by list, and de-duplicated in one
+    aggregate over the tag and all columns - the same rows as de-duplicating
+    each list alone, with one shuffle instead of two.
     """
-    stacked = union_by_name([dedup_entries(summer), dedup_entries(winter)])
+    tagged = union_by_name([drop_label(summer).withColumn("__list", F.lit(0)),
+                            drop_label(winter).withColumn("__list", F.lit(1))])
+    stacked = dedup_rows(tagged).drop("__list")
     return stacked.select(*[c for c in UNION_COLUMNS if c in stacked.columns])
 
 
