@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def drop_label(df: DataFrame, label: str | None = None) -> DataFrame:
@@ -23,11 +22,6 @@ def dedup_rows(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
     return df.dropDuplicates(list(subset)) if subset else df.dropDuplicates()
 
 
-def distinct_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """One row per distinct combination of ``cols`` (only those columns)."""
-    return df.select(*cols).distinct()
-
-
 def union_by_name(frames: Sequence[DataFrame], columns: Sequence[str] | None = None) -> DataFrame:
     """UNION ALL matched by column name; absent columns are filled with nulls."""
     out = frames[0]
@@ -41,19 +35,6 @@ def upper_case_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*[c.upper() for c in df.columns])
 
 
-def null_safe_equal(left: DataFrame, right: DataFrame, cols: Sequence[str]):
-    """Join condition matching ``cols`` with null equal to null."""
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond
-
-
-def count_rows(name: str = "n"):
-    return F.count(F.lit(1)).alias(name)
-
-
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Round-robin a frame over the cluster when its input yields too few
     partitions for CPU-heavy per-row work (e.g. one large file or row group).

@@ -41,11 +41,6 @@ def build_session(master: str | None = None, app_name: str = "podium", **conf: s
     return builder.getOrCreate()
 
 
-def apply_runtime_conf(spark: SparkSession) -> None:
-    for key, value in RUNTIME_CONF.items():
-        spark.conf.set(key, value)
-
-
 def work_root(spark: SparkSession) -> str:
     """The shared folder for job output, taken from ``spark.checkpoint.dir``."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -9,7 +9,7 @@ import pytest
 from podium import jobs
 from podium.plans import analysis_sql, model_sql, reports_sql
 from podium.sources import landing_sql
-from tests.conftest import DATA_ROOT, as_bag, data_dir, duck
+from tests.conftest import as_bag, data_dir, duck
 
 CASES = {
     "build_regions": model_sql.BUILD_REGIONS_SQL,
