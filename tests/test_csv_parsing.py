@@ -124,3 +124,25 @@ def test_conform_fails_on_header_lacking_a_result_column(spark):
                                  "path string, folder string, modified_at timestamp, body string")
     with pytest.raises(ValueError, match="medal"):
         require_result_columns(objs)
+
+
+@pytest.mark.parametrize("multi_line", [True])
+def test_folder_reader_matches_python_csv(spark, tmp_path, multi_line):
+    from podium.sources.folder import read_raw_csv
+    for i, body in enumerate(BODIES):
+        path = tmp_path / f"t{i}.csv"
+        path.write_bytes(body.encode("utf-8"))
+        recs = list(csv.reader(io.StringIO(body, newline="")))
+        width = len(recs[0])
+        # The reader gives null for empty fields as well as absent ones.
+        expected = [tuple(r[j] if j < len(r) and r[j] != "" else None for j in range(width)) for r in recs[1:]]
+        got = [tuple(None if v == "" else v for v in r) for r in read_raw_csv(spark, str(path), multi_line).collect()]
+        assert sorted(got, key=str) == sorted(expected, key=str)
+
+
+def test_folder_reader_fails_on_long_record(spark, tmp_path):
+    from podium.sources.folder import read_raw_csv
+    path = tmp_path / "long.csv"
+    path.write_text(",a\n1,x,extra\n")
+    with pytest.raises(Exception, match="longer than its header"):
+        read_raw_csv(spark, str(path)).collect()
