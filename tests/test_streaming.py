@@ -88,3 +88,30 @@ def test_incremental_refresh_equals_one_shot_reload(spark, tmp_path):
     assert got == expected
     job.run(stream_of(spark, src), str(tmp_path / "ckpt"))
     assert {r.TABLE_NAME: r.ROW_COUNT for r in job.counts(spark).collect()} == expected
+
+
+def test_entry_code_landing_before_its_region_waits_for_it(spark, tmp_path):
+    import time
+    from tests.fixtures import FILES, landing_frame
+    # Made-up objects: the summer file uses code QQQ, which only a regions
+    # object landing later defines.
+    early = {**FILES, "athletes_summer_games": FILES["athletes_summer_games"]
+             + "7,Una Six,F,25.0,Quell,QQQ,2008,Summer,Portside,Rowing,Single,Gold\n"}
+    late = {"regions": ",NOC,region,notes\n0,QQQ,Quell,\n"}
+    first = landing_frame(spark, early)
+    second = landing_frame(spark, late).selectExpr(
+        "file_id + 10 AS file_id", "replace(path, '_0000', '_9000') AS path", "modified_at", "size_bytes", "body")
+    src = str(tmp_path / "in")
+    first.coalesce(1).write.parquet(src)
+    time.sleep(1.5)
+    second.coalesce(1).write.mode("append").parquet(src)
+    codes = spark.createDataFrame([], "idx bigint, NOC string, region string, notes string")
+    job = refresh.IncrementalRefresh(str(tmp_path / "r"), fresh_database(spark, "inc_order"), codes)
+    job.load_codes(spark)
+    job.run(stream_of(spark, src), str(tmp_path / "ckpt"))
+    got = {r.TABLE_NAME: r.ROW_COUNT for r in job.counts(spark).collect()}
+    from podium.plans import landed, load
+    raw = landed.landed_raw_tables(first.unionByName(second), codes)
+    expected = {r.TABLE_NAME: r.ROW_COUNT for r in load.row_counts(model.build_curated(raw).tables()).collect()}
+    assert got == expected
+    assert got["athletes"] == 7
