@@ -289,7 +289,7 @@ def streaming_dedup_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "dedup-stream")
     stream = stream_table(spark, data_dir, "summer_entries.parquet")
     entries.dedup_stream(stream, f"{root}/rows", f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/rows")
+    return entries.read_dedup_output(spark, f"{root}/rows")
 
 
 def streaming_medal_standings(spark: SparkSession, data_dir: str) -> DataFrame:

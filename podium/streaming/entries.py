@@ -1,10 +1,11 @@
 """Streams of entry rows: de-duplication and live medal standings.
 
-Both keep their memory of seen rows in Spark's streaming state store
-(``dropDuplicates`` on a stream), which is checkpointed with the query, so a
-repeat arriving in any later batch - also after a restart - is recognised.
-With the RocksDB state store provider the seen-row state lives on executor
-disk and scales with the number of distinct rows, not with memory.
+Both keep their memory of seen rows in Spark's streaming state store (a
+streaming aggregate per distinct row, see ``run_distinct``), which is
+checkpointed with the query, so a repeat arriving in any later batch - also
+after a restart - is recognised.  With the RocksDB state store provider the
+seen-row state lives on executor disk and scales with the number of distinct
+rows, not with memory.
 """
 
 from __future__ import annotations
@@ -15,13 +16,20 @@ from pyspark.sql import functions as F
 from podium.functions.keys import encode_fields
 from podium.operators.rows import drop_label
 from podium.plans.model import IDENTITY, UNION_COLUMNS
-from podium.streaming.common import BATCH_COLUMN, BatchLog, reuse_batch, run_to_end
+from podium.streaming.common import BATCH_COLUMN, BatchLog, run_distinct
 
 
 def dedup_stream(entries: DataFrame, output: str, checkpoint: str, label: str = "idx") -> None:
-    """Append each distinct entry row to ``output`` the first time it is seen."""
-    rows = drop_label(entries, label).dropDuplicates()
-    run_to_end(rows.writeStream.format("parquet").option("path", output).outputMode("append"), checkpoint)
+    """Append each distinct entry row to ``output`` the first time it is seen.
+
+    ``output`` is a table partitioned by batch id (replay-safe); read it with
+    :func:`read_dedup_output`.
+    """
+    run_distinct(drop_label(entries, label), BatchLog(output).write, checkpoint)
+
+
+def read_dedup_output(spark: SparkSession, output: str) -> DataFrame:
+    return BatchLog(output).read(spark).drop(BATCH_COLUMN)
 
 
 def _season_rows(stream: DataFrame, season: str) -> DataFrame:
@@ -119,5 +127,4 @@ class MedalStandings:
 
     def run(self, summer: DataFrame, winter: DataFrame, checkpoint: str) -> None:
         rows = _season_rows(summer, "summer").unionByName(_season_rows(winter, "winter"))
-        distinct_rows = rows.dropDuplicates()
-        run_to_end(distinct_rows.writeStream.foreachBatch(reuse_batch(self.process)), checkpoint)
+        run_distinct(rows, self.process, checkpoint)

@@ -34,9 +34,9 @@ def test_stream_dedup_equals_batch_and_restart_adds_nothing(spark, tmp_path):
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
     entries.dedup_stream(stream_of(spark, src), out, ckpt)
     expected = as_bag(jobs.dedup_rows(spark, data_dir(FOLDER)).collect())
-    assert as_bag(spark.read.parquet(out).collect()) == expected
+    assert as_bag(entries.read_dedup_output(spark, out).collect()) == expected
     entries.dedup_stream(stream_of(spark, src), out, ckpt)
-    assert as_bag(spark.read.parquet(out).collect()) == expected
+    assert as_bag(entries.read_dedup_output(spark, out).collect()) == expected
 
 
 def test_medal_standings_match_batch_table(spark, tmp_path):
