@@ -41,12 +41,12 @@ def bounds_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)
 
 
-def split_words(texts: pa.Array) -> tuple[np.ndarray, list[str], np.ndarray]:
-    """Split at single spaces: codes of the pieces, the distinct pieces, and each text's bounds.
+def split_words(texts: pa.Array, separator: str = " ") -> tuple[np.ndarray, list[str], np.ndarray]:
+    """Split at every separator: codes of the pieces, the distinct pieces, and each text's bounds.
 
     Text i consists of ``distinct[codes[bounds[i]:bounds[i + 1]]]``.
     """
-    pieces = pc.split_pattern(pc.fill_null(texts, ""), " ")
+    pieces = pc.split_pattern(pc.fill_null(texts, ""), separator)
     bounds = pieces.offsets.to_numpy().astype(np.int64)
     coded = pieces.values.slice(int(bounds[0]), int(bounds[-1] - bounds[0])).dictionary_encode()
     return coded.indices.to_numpy(zero_copy_only=False).astype(np.int64), coded.dictionary.to_pylist(), bounds - bounds[0]
