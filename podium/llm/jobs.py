@@ -9,8 +9,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from podium.llm import packing, token_files
+from podium.llm import byte_bpe, graph, language, lexicon_prints, packing, repeats, simhash, token_files, toxicity, warc
+from podium.llm.sampling import held_out
 from podium.session import scratch_path
 from podium.sources.raw import read_table
 
@@ -30,3 +32,53 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_path(spark, "tokens")
     token_files.write_token_files(read_table(spark, data_dir, "documents"), path, vocabulary("word_bpe_49k.json"), end_id=2)
     return token_files.number_documents(token_files.read_token_files(spark, path))
+
+
+def byte_pair_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode all documents with byte-level BPE, decode the ids, and return digests of both."""
+    return (byte_bpe.encode_and_decode(read_table(spark, data_dir, "documents"), vocabulary("byte_bpe_multi_50k.tiktoken"), digests=True)
+            .withColumnsRenamed({"ids": "ids_sha256", "decoded": "decoded_sha256"}))
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every 35-word passage that occurs more than once in the documents."""
+    kept = repeats.strip_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"), span=35)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all documents whose fingerprints of 4-word shingles are linked by 4 or fewer differing bits."""
+    return simhash.group_near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=4, radius=4)
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to WARC archives and list their records as read back."""
+    path = scratch_path(spark, "archives")
+    warc.write_archives(read_table(spark, data_dir, "pages"), path)
+    return warc.read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents with a model learned from the labelled ones that aren't held out."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels").select("doc_id", "toxic")
+    weights = toxicity.fit(docs.select("doc_id", "text").where(~held_out("doc_id")).join(labels, "doc_id"))
+    return toxicity.score(docs, weights).select(
+        F.col("id").alias("doc_id"), held_out("id").alias("held_out"), "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"), "toxic_sentences")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    return graph.nearest(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def predict_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell every document's language from dictionaries learned on the documents that aren't held out."""
+    docs = read_table(spark, data_dir, "documents")
+    found = language.predict(docs, language.learn_dictionaries(docs.where(~held_out("doc_id"))))
+    return found.select(F.col("id").alias("doc_id"), held_out("id").alias("held_out"), "lang_pred", "score")
+
+
+def fingerprint_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint all documents and an edited version of each, and compare."""
+    return lexicon_prints.fingerprint_edits(read_table(spark, data_dir, "documents"))

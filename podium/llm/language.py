@@ -8,7 +8,6 @@ margin to the second, and a filter can reject texts whose margin is narrow.
 
 from __future__ import annotations
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
@@ -24,6 +23,8 @@ BLOCK = 4096
 DICTIONARY_BYTES = 96 << 10
 TEXTS_PER_LANGUAGE = 400
 FULL_MARGIN = 0.08
+LEAST_SCORE = 0.02
+SHORT = 1000
 
 
 def plain_letters(texts: pa.Array) -> pa.Array:
@@ -46,6 +47,34 @@ def learn_dictionaries(labelled: DataFrame, lang_col: str = "lang", texts: int =
     return out
 
 
+class Classifier:
+    """Predicts languages in a task."""
+
+    def __init__(self, dictionaries: dict[str, bytes]):
+        self.names = sorted(dictionaries)
+        self.compress = []
+        for name in self.names:
+            content = zstandard.ZstdCompressionDict(dictionaries[name], dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+            content.precompute_compress(level=LEVEL)
+            self.compress.append(zstandard.ZstdCompressor(dict_data=content, write_content_size=False, write_dict_id=False).compress)
+
+    def __call__(self, texts: pa.Array) -> tuple[list[str], list[float], list[int]]:
+        """Each text's language and margin, as ``predict`` returns them, and its bytes of letters."""
+        languages, scores, sizes = [], [], []
+        for text in plain_letters(texts):
+            raw = text.as_buffer().to_pybytes()
+            sizes.append(len(raw))
+            if not raw or not self.names:
+                languages.append(UNKNOWN)
+                scores.append(0.0)
+                continue
+            blocks = [raw[a:a + BLOCK] for a in range(0, len(raw), BLOCK)]
+            taken = sorted((sum([len(c(b)) for b in blocks]), name) for c, name in zip(self.compress, self.names))
+            languages.append(taken[0][1])
+            scores.append(min(1.0, (taken[1][0] / taken[0][0] - 1) / FULL_MARGIN) if len(taken) > 1 else 1.0)
+        return languages, scores, sizes
+
+
 def predict(docs: DataFrame, dictionaries: dict[str, bytes], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The ID column as ``id``, ``lang_pred`` and ``score`` (0 to 1) for every row.
 
@@ -53,29 +82,29 @@ def predict(docs: DataFrame, dictionaries: dict[str, bytes], id_col: str = "doc_
     text when there are no dictionaries.  Equal sizes go to the language first
     in the alphabet, with score 0; with one language only, the score is 1.
     """
-    names = sorted(dictionaries)
 
     def run(batches):
-        contents = [zstandard.ZstdCompressionDict(dictionaries[n], dict_type=zstandard.DICT_TYPE_RAWCONTENT) for n in names]
-        for content in contents:
-            content.precompute_compress(level=LEVEL)
-        compressors = [zstandard.ZstdCompressor(dict_data=c, write_content_size=False, write_dict_id=False).compress for c in contents]
+        classify = Classifier(dictionaries)
         for rows in text_slices(batches):
-            languages, scores = [], []
-            for text in plain_letters(rows["text"]):
-                raw = text.as_buffer().to_pybytes()
-                if not raw or not names:
-                    languages.append(UNKNOWN)
-                    scores.append(0.0)
-                    continue
-                blocks = [raw[a:a + BLOCK] for a in range(0, len(raw), BLOCK)]
-                sizes = np.array([sum([len(c(b)) for b in blocks]) for c in compressors])
-                best = int(np.argmin(sizes))
-                margin = 1.0 if len(sizes) == 1 else float(np.partition(sizes, 1)[1] - sizes[best]) / float(sizes[best])
-                languages.append(names[best])
-                scores.append(min(1.0, margin / FULL_MARGIN))
+            languages, scores, _ = classify(rows["text"])
             yield pa.RecordBatch.from_arrays([rows["id"], pa.array(languages, pa.string()), pa.array(scores, pa.float64())],
                                              names=["id", "lang_pred", "score"])
 
     given = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     return given.mapInArrow(run, f"id {given.schema['id'].dataType.simpleString()}, lang_pred string, score double")
+
+
+def keep_known(docs: DataFrame, dictionaries: dict[str, bytes], text_col: str = "text", least_score: float = LEAST_SCORE) -> DataFrame:
+    """The rows whose language is clear, with all their columns.
+
+    Texts without a letter go, and texts whose margin is narrower than
+    ``least_score``; a short text has no margin to speak of and stays.
+    """
+
+    def run(batches):
+        classify = Classifier(dictionaries)
+        for rows in text_slices(batches, text_col):
+            _, scores, sizes = classify(rows[text_col])
+            yield rows.filter(pa.array([n > 0 and (s >= least_score or n < SHORT) for s, n in zip(scores, sizes)], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -18,8 +18,6 @@ Adjoining repeated windows make up the maximal repeats.  All comparisons use
 
 from __future__ import annotations
 
-import hashlib
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -105,17 +103,14 @@ def window_runs(words: np.ndarray, bounds: np.ndarray, span: int):
     return text, low - bounds[text], high - bounds[text], seeds[anchor].view(np.int64), run.view(np.int64)
 
 
-def remove_repeats(docs: DataFrame, span: int = 35, id_col: str = "doc_id", text_col: str = "text",
-                   keep_text: bool = False) -> DataFrame:
-    """``n_words``, ``n_removed`` and ``kept_sha256`` (or, with ``keep_text``, ``kept``) for every row.
+def same_row(one: str, other: str):
+    """Whether two aliased frames mean the same row; IDs may be null."""
+    return F.col(f"{one}.id").eqNullSafe(F.col(f"{other}.id")) & (F.col(f"{one}.row") == F.col(f"{other}.row"))
 
-    Words are separated by ASCII white space and joined by single spaces in the
-    result; null texts have none.  Rows sharing an ID are judged one by one,
-    and equal rows are repeats of each other.  An empty table gives no rows.
-    """
-    kind = docs.schema[id_col].dataType.simpleString()
-    given = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    given = given.withColumn("row", F.xxhash64("id", "text"))
+
+def find_repeats(given: DataFrame, span: int) -> DataFrame:
+    """Runs of repeated windows (first, last) of every row that has any; ``given`` has columns id, row and text."""
+    kind = given.schema["id"].dataType.simpleString()
     place = ["id", "row"]
 
     def runs(batches):
@@ -137,9 +132,6 @@ def remove_repeats(docs: DataFrame, span: int = 35, id_col: str = "doc_id", text
                       (F.col("differs") & (F.col("one") == F.struct("row", "first"))).alias("compare")))
     judged = judged.where("whole or compare").checkpoint()
 
-    def same_row(one: str, other: str):
-        return F.col(f"{one}.id").eqNullSafe(F.col(f"{other}.id")) & (F.col(f"{one}.row") == F.col(f"{other}.row"))
-
     def windows(batches):
         for rows in text_slices(batches):
             words, bounds = word_hashes(rows["text"])
@@ -160,7 +152,19 @@ def remove_repeats(docs: DataFrame, span: int = 35, id_col: str = "doc_id", text
     twice = single.groupBy("one", "two").agg(F.count("*").alias("n")).where("n > 1").drop("n")
     repeated = (judged.where("whole").select(*place, "first", "last")
                 .union(single.join(twice, ["one", "two"], "left_semi").select(*place, "start", "start")))
-    marks = repeated.groupBy(*place).agg(F.collect_set(F.struct("first", "last")).alias("runs"))
+    return repeated.groupBy(*place).agg(F.collect_set(F.struct("first", "last")).alias("runs"))
+
+
+def strip_repeats(docs: DataFrame, span: int = 35, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """All rows and columns, with the text's remaining words joined by single spaces, plus ``n_words`` and ``n_removed``.
+
+    Words are separated by ASCII white space; null texts have none and become
+    empty.  Rows sharing an ID are judged one by one, and equal rows are repeats
+    of each other.  An empty table gives no rows.
+    """
+    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    given = docs.select(F.col(id_col).alias("id"), F.xxhash64(F.col(id_col), text).alias("row"), text.alias("text"),
+                        F.struct(*[c for c in docs.columns if c != text_col]).alias("others"))
 
     def strip(batches):
         for rows in text_slices(batches):
@@ -176,11 +180,12 @@ def remove_repeats(docs: DataFrame, span: int = 35, id_col: str = "doc_id", text
                     gone = np.cumsum(cover)[:-1] > 0
                     words = [w for w, g in zip(words, gone.tolist()) if not g]
                 removed.append(many[-1] - len(words))
-                text = b" ".join(words)
-                kept.append(text.decode() if keep_text else hashlib.sha256(text).hexdigest())
-            yield pa.RecordBatch.from_arrays([rows["id"], rows["row"], pa.array(many, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
-                                             names=[*place, "n_words", "n_removed", "kept"])
-
-    out = (given.alias("a").join(marks.alias("b"), same_row("a", "b"), "left").select("a.id", "a.row", "text", "runs")
-           .mapInArrow(strip, f"id {kind}, row long, n_words long, n_removed long, kept string"))
-    return out.select(F.col("id").alias(id_col), "n_words", "n_removed", F.col("kept").alias("kept" if keep_text else "kept_sha256"))
+                kept.append(b" ".join(words).decode())
+            yield pa.RecordBatch.from_arrays([rows["others"], pa.array(kept, pa.string()), pa.array(many, pa.int64()), pa.array(removed, pa.int64())],
+                                             names=["others", "text", "n_words", "n_removed"])
+
+    marks = find_repeats(given.select("id", "row", "text"), span)
+    out = (given.alias("a").join(marks.alias("b"), same_row("a", "b"), "left").select("others", "text", "runs")
+           .mapInArrow(strip, f"others {given.schema['others'].dataType.simpleString()}, text string, n_words long, n_removed long"))
+    columns = [F.col("text").alias(c) if c == text_col else F.col("others").getField(c).alias(c) for c in docs.columns]
+    return out.select(*columns, "n_words", "n_removed")

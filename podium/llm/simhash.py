@@ -21,7 +21,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.llm.arrays import bounds_of, text_slices
@@ -197,3 +197,15 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int =
     of_value = named.join(smallest, "component").select("value", "component_id")
     return rows.join(of_value, "value").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("value"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def keep_one_per_group(docs: DataFrame, shingle_words: int = 4, radius: int = 4,
+                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row of each near-duplicate group, that with the smallest ID (then text hash), with all its columns."""
+    key = F.struct(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("text_hash"))
+    groups = group_near_duplicates(docs.select(key.alias("key"), F.col(text_col).alias("text")), shingle_words, radius, "key", "text")
+    first = groups.where(F.col("key") == F.col("component_id")).select("key").distinct()
+    kept = docs.select(F.struct("*").alias("document"), key.alias("key")).join(first, "key", "left_semi")
+    # Rows equal in ID and text are one document; counting within a key needs no further shuffle.
+    nth = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    return kept.withColumn("nth", nth).where("nth = 1").select("document.*")

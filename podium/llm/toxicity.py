@@ -24,6 +24,7 @@ STEM = 4
 TEXTS_PER_LABEL = 4000
 LEAST_TEXTS = 4
 MOST_FEATURES = 60_000
+WORDS_KEPT = 500_000
 STEPS = 120
 RATE = 0.1
 SHRINK = 5e-4
@@ -116,6 +117,26 @@ def fit(labelled: DataFrame, label_col: str = "toxic", texts: int = TEXTS_PER_LA
     return {"": float(base)} | {by_place[k]: float(weights[k]) for k in np.flatnonzero(clear).tolist() if k in by_place}
 
 
+class Scorer:
+    """Scores texts in a task, remembering the words it has met."""
+
+    def __init__(self, weights: dict[str, float]):
+        self.weights, self.base, self.known = weights, weights.get("", -30.0), {}
+
+    def __call__(self, texts: pa.Array):
+        """Each text's chance of being toxic, and what is needed to name its sentences."""
+        codes, words, first, doc_at = sentences_of(texts)
+        if len(self.known) > WORDS_KEPT:
+            self.known.clear()
+        for w in words:
+            if w not in self.known:
+                self.known[w] = sum([self.weights.get(f, 0.0) for f in features_of(w)])
+        weight = np.array([self.known[w] for w in words])[codes]
+        logit = self.base + np.add.reduceat(weight, first) if len(first) else np.zeros(0)
+        none = np.add.reduceat(np.logaddexp(0, logit), doc_at[:-1]) if len(first) else np.zeros(0)
+        return -np.expm1(-none), (codes, words, first, doc_at, logit)
+
+
 def score(docs: DataFrame, weights: dict[str, float], id_col: str = "doc_id", text_col: str = "text",
           sentence_from: float = 0.5) -> DataFrame:
     """The ID column as ``id``, ``score`` and ``toxic_sentences`` for every row.
@@ -125,24 +146,27 @@ def score(docs: DataFrame, weights: dict[str, float], id_col: str = "doc_id", te
     """
 
     def run(batches):
-        base, known = weights.get("", -30.0), {}
+        scorer = Scorer(weights)
         for rows in text_slices(batches):
-            codes, words, first, doc_at = sentences_of(rows["text"])
-            if len(known) > 500_000:
-                known.clear()
-            for w in words:
-                if w not in known:
-                    known[w] = sum([weights.get(f, 0.0) for f in features_of(w)])
-            logit = base + np.add.reduceat(np.array([known[w] for w in words])[codes], first)
-            none = np.add.reduceat(np.logaddexp(0, logit), doc_at[:-1])
+            chance, (codes, words, first, doc_at, logit) = scorer(rows["text"])
             found = [[] for _ in range(rows.num_rows)]
             hot = np.flatnonzero(logit >= np.log(sentence_from / (1 - sentence_from)))
             for s, d in zip(hot.tolist(), (np.searchsorted(doc_at, hot, side="right") - 1).tolist()):
                 end = first[s + 1] if s + 1 < len(first) else len(codes)
                 found[d].append(" ".join([words[c] for c in codes[first[s]:end].tolist()]).strip())
-            yield pa.RecordBatch.from_arrays(
-                [rows["id"], pa.array(-np.expm1(-none)), pa.array(found, pa.list_(pa.string()))],
-                names=["id", "score", "toxic_sentences"])
+            yield pa.RecordBatch.from_arrays([rows["id"], pa.array(chance), pa.array(found, pa.list_(pa.string()))],
+                                             names=["id", "score", "toxic_sentences"])
 
     given = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     return given.mapInArrow(run, f"id {given.schema['id'].dataType.simpleString()}, score double, toxic_sentences array<string>")
+
+
+def keep_clean(docs: DataFrame, weights: dict[str, float], toxic_from: float, text_col: str = "text") -> DataFrame:
+    """The rows that score below ``toxic_from``, with all their columns."""
+
+    def run(batches):
+        scorer = Scorer(weights)
+        for rows in text_slices(batches, text_col):
+            yield rows.filter(pa.array(scorer(rows[text_col])[0] < toxic_from))
+
+    return docs.mapInArrow(run, docs.schema)
