@@ -139,7 +139,7 @@ def quarantine_malformed_records(spark: SparkSession, data_dir: str) -> DataFram
 def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     objects = landing.eligible_objects(read_landing(spark, data_dir))
     landed.require_result_columns(objects)
-    return landed.conform_results(csvtext.parsed_records(objects))
+    return landed.conform_results(csvtext.fail_on_long_records(csvtext.parsed_records(objects)))
 
 
 def validate_landing_batch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,10 +23,22 @@ def dedup_rows(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
 
 
 def union_by_name(frames: Sequence[DataFrame], columns: Sequence[str] | None = None) -> DataFrame:
-    """UNION ALL matched by column name; absent columns are filled with nulls."""
-    out = frames[0]
-    for other in frames[1:]:
-        out = out.unionByName(other, allowMissingColumns=True)
+    """UNION ALL matched by column name; absent columns are filled with nulls.
+
+    A column typed differently on the two sides gets one type for both: double
+    for numbers, else string.  Types inferred from text differ, for instance,
+    when one list has no value in a column.
+    """
+    kinds: dict[str, set[str]] = {}
+    for frame in frames:
+        for name, kind in frame.dtypes:
+            kinds.setdefault(name, set()).add(kind)
+    numbers = {"tinyint", "smallint", "int", "bigint", "float", "double"}
+    common = {name: "double" if some <= numbers else "string" for name, some in kinds.items() if len(some) > 1}
+    out = None
+    for frame in frames:
+        frame = frame.withColumns({c: frame[c].cast(common[c]) for c in frame.columns if c in common})
+        out = frame if out is None else out.unionByName(frame, allowMissingColumns=True)
     return out.select(*columns) if columns else out
 
 

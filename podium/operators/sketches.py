@@ -1,71 +1,23 @@
-"""One-pass frequent-item summaries.
-
-``heavy_hitters`` keeps a Misra-Gries summary of at most ``k`` counters per
-partition: each task counts its rows batch by batch (Arrow batches through
-``mapInPandas``) and, whenever it holds too many counters, subtracts the
-(k+1)-th largest count from all of them and drops those that reach zero.
-Summaries of different partitions are merged by adding counters (a grouped
-sum over at most ``k`` rows per partition).  An item's merged estimate lies
-between c - n/(k+1) and its exact count c, n being the number of rows, and
-memory per task stays bounded whatever the number of distinct items.
-"""
+"""Frequent items from one pass over the data."""
 
 from __future__ import annotations
 
-import math
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Functions of this module run inside Python workers; pickling them by value
-# means executors need no installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_NULL = object()
-
-
-def _reduce(counts: dict, k: int) -> dict:
-    if len(counts) <= k:
-        return counts
-    cut = sorted(counts.values(), reverse=True)[k]
-    return {key: c - cut for key, c in counts.items() if c > cut}
-
-
-def _summarise(column: str, k: int):
-    def run(batches):
-        counts: dict = {}
-        total = 0
-        for pdf in batches:
-            total += len(pdf)
-            for key, c in pdf[column].value_counts(dropna=False).items():
-                key = _NULL if key is None or (isinstance(key, float) and math.isnan(key)) else key
-                counts[key] = counts.get(key, 0) + int(c)
-            if len(counts) > 4 * k:
-                counts = _reduce(counts, k)
-        counts = _reduce(counts, k)
-        keys = [None if key is _NULL else key for key in counts]
-        yield pd.DataFrame({"item": pd.Series(keys + [None], dtype="object"),
-                            "cnt": pd.Series(list(counts.values()) + [total], dtype="int64"),
-                            "is_total": pd.Series([False] * len(counts) + [True], dtype="bool")})
-    return run
-
 
 def heavy_hitters(df: DataFrame, column: str, support: float, error: float) -> DataFrame:
-    """Items holding at least ``support`` of the rows, with estimates within ``error``.
+    """The items of ``column`` that hold a share of at least ``support``, with ESTIMATE within ``error`` of all rows.
 
-    Returns ``column`` (as text) and ESTIMATE.  Every item with count
-    c >= support * n is returned, with c - error * n <= ESTIMATE <= c; an item
-    is returned only if its estimate reaches (support - error) * n, so none
-    with c below that appears.  A null item is an item of its own.
+    Items holding less than half of ``support`` are left out, and null is an
+    item.  Built on Spark's mergeable ``approx_top_k`` sketch, whose size depends
+    on ``error`` only.
     """
-    k = max(1, math.ceil(1.0 / error) - 1)
-    items = df.select(F.col(column).cast("string").alias("item"))
-    summaries = items.mapInPandas(_summarise("item", k), "item string, cnt bigint, is_total boolean")
-    summaries = summaries.checkpoint(eager=True)
-    n = summaries.where("is_total").agg(F.sum("cnt")).first()[0] or 0
-    merged = summaries.where(~F.col("is_total")).groupBy("item").agg(F.sum("cnt").alias("ESTIMATE"))
-    return (merged.where(F.col("ESTIMATE") >= F.lit((support - error) * n))
-            .select(F.col("item").alias(column), F.col("ESTIMATE").cast("bigint").alias("ESTIMATE")))
+    item = F.struct(F.col(column).isNotNull().alias("known"), F.coalesce(column, F.lit("")).alias("value"))
+    text = F.concat(item["known"].cast("string"), F.lit(":"), item["value"])
+    found = df.select(text.alias("item")).agg(
+        F.expr(f"approx_top_k(item, {int(2 / support)}, {int(8 / error)})").alias("top"), F.count("*").alias("total"))
+    each = found.select("total", F.inline("top"))
+    known = F.col("item").startswith("true:")
+    return each.where(F.col("count") >= F.col("total") * (support - error)).select(
+        F.when(known, F.expr("substring(item, 6)")).alias(column), F.col("count").alias("ESTIMATE"))

@@ -85,7 +85,9 @@ def require_result_columns(objects: DataFrame, folder: str = SUMMER_FOLDER) -> N
     """Fail, naming the object, when a header lacks one of the result columns
     (matched ignoring case).  Reads headers only; brings back a few rows at most."""
     heads = csvtext.header_columns(objects.where(F.col("folder") == folder))
-    have = heads.groupBy("path").agg(F.collect_set(F.lower("COLUMN_NAME")).alias("have"))
+    have = (objects.where(F.col("folder") == folder).select("path").join(
+        heads.groupBy("path").agg(F.collect_set(F.lower("COLUMN_NAME")).alias("have")), "path", "left")
+        .withColumn("have", F.coalesce("have", F.array().cast("array<string>"))))  # a header may hold the row label only
     need = F.array(*[F.lit(source.lower()) for source, _, _ in RESULT_TYPES])
     lacking = have.select("path", F.array_except(need, F.col("have")).alias("missing")) \
         .where(F.size("missing") > 0).limit(5).collect()

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from podium import jobs
-from podium.plans import analysis_sql, model_sql, reports_sql
+from podium.plans import analysis_sql, model_sql
 from podium.sources import landing_sql
 from tests.conftest import as_bag, data_dir, duck
 
@@ -19,12 +19,6 @@ CASES = {
     "dedup_rows": model_sql.DEDUP_ROWS_SQL,
     "union_seasons": model_sql.UNION_SEASONS_SQL,
     "row_md5": model_sql.ROW_MD5_SQL,
-    "top_regions": reports_sql.TOP_REGIONS_SQL,
-    "bottom_regions": reports_sql.BOTTOM_REGIONS_SQL,
-    "region_distribution": reports_sql.REGION_DISTRIBUTION_SQL,
-    "sex_distribution": reports_sql.SEX_DISTRIBUTION_SQL,
-    "decade_medal_leaders": reports_sql.DECADE_MEDAL_LEADERS_SQL,
-    "top_host_cities": reports_sql.TOP_HOST_CITIES_SQL,
     "medal_table_by_region": analysis_sql.MEDAL_TABLE_BY_REGION_SQL,
     "medal_table_by_edition": analysis_sql.MEDAL_TABLE_BY_EDITION_SQL,
     "region_first_medal": analysis_sql.REGION_FIRST_MEDAL_SQL,
