@@ -17,17 +17,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from podium.llm.arrays import bounds_of, split_words, text_slices
+from podium.llm.arrays import bounds_of, ragged_take, split_words, text_slices
 from podium.llm.sampling import sample_per_label
 
 STEM = 4
-TEXTS_PER_LABEL = 4000
+TEXTS_PER_LABEL = 3000
 LEAST_TEXTS = 4
-MOST_FEATURES = 60_000
+CHANCE = 3
+CHUNK = 200
 WORDS_KEPT = 500_000
 STEPS = 120
 RATE = 0.1
-SHRINK = 5e-4
+SHRINK = 2e-4
 LEAST_WEIGHT = 1.0
 _LETTERS = re.compile(r"\w+")
 
@@ -74,6 +75,34 @@ def _climb(sentence, feature, doc_at, labels, weights, base, shrink):
     return weights, base
 
 
+def _by_chunk(texts: list[str]):
+    """Word codes, distinct words, first words and text bounds of the sentences of a few texts at a time."""
+    for at in range(0, len(texts), CHUNK):
+        yield slice(at, at + CHUNK), sentences_of(pa.array(texts[at:at + CHUNK], pa.string()))
+
+
+def _suspects(texts: list[str], labels: np.ndarray) -> dict[str, float]:
+    """Features that are clearly likelier in toxic texts, with the logarithm of how much."""
+    names: dict[str, int] = {}
+    seen = np.zeros((2, 0), np.int64)
+    for part, (codes, words, first, doc_at) in _by_chunk(texts):
+        of_word = [[names.setdefault(f, len(names)) for f in features_of(w)] for w in words]
+        sizes = np.fromiter(map(len, of_word), np.int64, len(of_word))
+        flat, starts = np.array([f for some in of_word for f in some], np.int64), bounds_of(sizes)[:-1]
+        doc = np.repeat(np.arange(len(doc_at) - 1), np.diff(np.append(first[doc_at[:-1]], len(codes))))
+        doc, code = np.divmod(np.unique(doc * len(words) + codes), len(words))
+        feature = flat[ragged_take(starts[code], sizes[code])]
+        doc, feature = np.divmod(np.unique(np.repeat(doc, sizes[code]) * len(names) + feature), max(len(names), 1))
+        seen = np.pad(seen, ((0, 0), (0, len(names) - seen.shape[1])))
+        for label in (0, 1):
+            seen[label] += np.bincount(feature[labels[part][doc] == bool(label)], minlength=len(names))
+    clean, toxic = seen
+    odds = np.log((toxic + 0.5) / labels.sum() * (~labels).sum() / (clean + 0.5)) - CHANCE
+    found = np.flatnonzero((odds > 0) & (toxic >= LEAST_TEXTS))
+    listed = list(names)
+    return {listed[k]: float(odds[k]) for k in found.tolist()}
+
+
 def fit(labelled: DataFrame, label_col: str = "toxic", texts: int = TEXTS_PER_LABEL) -> dict[str, float]:
     """Weights by feature, with the sentences' common weight under the empty string.
 
@@ -81,40 +110,28 @@ def fit(labelled: DataFrame, label_col: str = "toxic", texts: int = TEXTS_PER_LA
     of both labels there are no weights, and all scores are 0.
     """
     rows = sample_per_label(labelled.select(F.col(label_col).alias("label"), "text"), "label", texts).collect()
-    labels = np.array([r.label == 1 for r in rows], bool)
+    labels, sample = np.array([r.label == 1 for r in rows], bool), [r.text for r in rows]
+    del rows
     if labels.all() or not labels.any():
         return {}
-    codes, words, first, doc_at = sentences_of(pa.array([r.text for r in rows]))
-    names: dict[str, int] = {}
-    of_word = [[names.setdefault(f, len(names)) for f in features_of(w)] for w in words]
-    sizes = np.array([len(f) for f in of_word])
-    flat, at = np.array([f for some in of_word for f in some], np.int64), bounds_of(sizes)
-    each = sizes[codes]
-    sentence = np.repeat(np.repeat(np.arange(len(first)), np.diff(np.append(first, len(codes)))), each)
-    feature = flat[np.repeat(at[:-1][codes] - bounds_of(each)[:-1], each) + np.arange(each.sum())]
-    # Once per sentence, and only features that several texts have.
-    sentence, feature = np.divmod(np.unique(sentence * len(names) + feature), len(names))
-    doc = np.repeat(np.arange(len(rows)), np.diff(doc_at))
-    doc_of, in_doc = np.divmod(np.unique(doc[sentence] * len(names) + feature), len(names))
-    texts_with = np.bincount(in_doc, minlength=len(names))
-    common = np.argsort(-texts_with, kind="stable")[:MOST_FEATURES]
-    place = np.full(len(names), -1)
-    place[common] = np.arange(len(common))
-    place[texts_with < LEAST_TEXTS] = -1
-    kept = place[feature] >= 0
-    sentence, feature = sentence[kept], place[feature[kept]]
-
-    # Start from how much likelier a feature is in toxic texts, less what chance alone explains.
-    toxic_with = np.bincount(in_doc[labels[doc_of]], minlength=len(names))[common]
-    odds = (toxic_with + 0.5) / labels.sum() * (~labels).sum() / (texts_with[common] - toxic_with + 0.5)
-    weights, base = np.maximum(np.log(odds) - 3, 0), -8.0
-    weights, base = _climb(sentence, feature, doc_at, labels, weights, base, SHRINK)
+    suspects = _suspects(sample, labels)
+    place = {name: k for k, name in enumerate(suspects)}
+    sentence, feature, doc_at = [], [], [np.zeros(1, np.int64)]
+    for _, (codes, words, first, bounds) in _by_chunk(sample):
+        of_word = {k: found for k, w in enumerate(words) if (found := [place[f] for f in features_of(w) if f in place])}
+        at = np.flatnonzero(np.isin(codes, list(of_word)))
+        within = np.searchsorted(first, at, side="right") - 1 + doc_at[-1][-1]
+        pairs = sorted({(s, f) for s, c in zip(within.tolist(), codes[at].tolist()) for f in of_word[c]})
+        sentence += [s for s, _ in pairs]
+        feature += [f for _, f in pairs]
+        doc_at.append(bounds[1:] + doc_at[-1][-1])
+    sentence, feature, doc_at = np.array(sentence, np.int64), np.array(feature, np.int64), np.concatenate(doc_at)
+    weights, base = _climb(sentence, feature, doc_at, labels, np.array([*suspects.values()]), -8.0, SHRINK)
     # Refit the clear features alone, so that the many sentences without any weigh little in long texts.
     clear = np.abs(weights) > LEAST_WEIGHT
     kept = clear[feature]
     weights, base = _climb(sentence[kept], feature[kept], doc_at, labels, np.where(clear, weights, 0), base, 0.0)
-    by_place = {int(place[i]): name for name, i in names.items() if place[i] >= 0}
-    return {"": float(base)} | {by_place[k]: float(weights[k]) for k in np.flatnonzero(clear).tolist() if k in by_place}
+    return {"": float(base)} | {name: float(weights[k]) for name, k in place.items() if clear[k]}
 
 
 class Scorer:
