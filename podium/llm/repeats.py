@@ -146,7 +146,8 @@ def find_repeats(given: DataFrame, span: int) -> DataFrame:
                 names=[*place, "start", "one", "two"])
 
     to_compare = judged.where("compare").groupBy(*place).agg(F.collect_set(F.struct("first", "last")).alias("runs"))
-    single = (given.dropDuplicates(place).alias("a").join(to_compare.alias("b"), same_row("a", "b"))
+    # Equal rows each send their windows, which are repeats of each other.
+    single = (given.alias("a").join(to_compare.alias("b"), same_row("a", "b"))
               .select("a.id", "a.row", "text", "runs")
               .mapInArrow(windows, f"id {kind}, row long, start int, one long, two long").checkpoint())
     twice = single.groupBy("one", "two").agg(F.count("*").alias("n")).where("n > 1").drop("n")
