@@ -12,7 +12,17 @@ def held_out(id_col: str) -> F.Column:
 
 
 def sample_per_label(labelled: DataFrame, label_col: str, most: int) -> DataFrame:
-    """At most ``most`` rows of each label with text, drawn evenly by a hash of the text; the same rows every time."""
-    order = Window.partitionBy(label_col).orderBy(F.xxhash64("text"), F.length("text"))
-    return (labelled.where(F.col(label_col).isNotNull() & (F.length("text") > 0))
-            .withColumn("draw", F.row_number().over(order)).where(F.col("draw") <= most).drop("draw"))
+    """At most ``most`` rows of each label with text, drawn evenly by a hash of the text; the same rows every time.
+
+    Labels with very many rows are thinned by the hash before rows are ordered,
+    so the ordering sees a few times ``most`` rows of each label at any size.
+    """
+    some = labelled.where(F.col(label_col).isNotNull())
+    sizes = some.groupBy(F.col(label_col).alias("of_label")).agg(F.count("*").alias("label_rows"))
+    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 40))
+    # A row per label, and a model's labels are few: each takes a part of the model.
+    thinned = (some.join(F.broadcast(sizes), F.col(label_col) == F.col("of_label")).where(F.length("text") > 0)
+               .where(draw.cast("double") * F.col("label_rows") <= F.lit(4.0 * most * (1 << 40))))
+    order = Window.partitionBy(label_col).orderBy(F.xxhash64("text", F.lit(1)), F.length("text"))
+    return (thinned.withColumn("draw", F.row_number().over(order)).where(F.col("draw") <= most)
+            .drop("draw", "of_label", "label_rows"))
