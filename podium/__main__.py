@@ -3,7 +3,8 @@
     python -m podium <job> <data_dir> [--output <path>] [--show <n>]
 
 With ``--output`` the result is written there as Parquet; otherwise the first
-rows are shown.  ``spark.checkpoint.dir`` must name a shared folder for jobs
+rows are shown.  Streaming jobs resume when run again with the same
+``--root`` (and ``--database``, where they keep tables).  ``spark.checkpoint.dir`` must name a shared folder for jobs
 that write (loads, streams, side tables).
 """
 
@@ -27,9 +28,15 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("data_dir", help="folder holding the raw tables as <name>.parquet")
     parser.add_argument("--output", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
+    parser.add_argument("--root", help="folder in which a streaming job keeps its progress and output")
+    parser.add_argument("--database", help="database whose tables a load keeps")
     args = parser.parse_args(argv)
+    job = available_jobs()[args.job]
+    kept = {k: v for k, v in {"root": args.root, "database": args.database}.items() if v is not None}
+    if unknown := kept.keys() - inspect.signature(job).parameters.keys():
+        parser.error(f"{args.job} takes no --{', --'.join(sorted(unknown))}")
     spark = build_session()
-    result = available_jobs()[args.job](spark, args.data_dir)
+    result = job(spark, args.data_dir, **kept)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:

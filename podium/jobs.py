@@ -19,7 +19,7 @@ from podium.streaming import entries, refresh
 from podium.streaming import landing as landing_streams
 from podium.streaming.common import stream_table
 from podium.sources import csvtext, landing
-from podium.sources.raw import read_landing, read_raw, read_table
+from podium.sources.raw import read_landing, read_raw, read_table, table_path
 
 
 def _curated(spark: SparkSession, data_dir: str, four_key: bool = False) -> model.Curated:
@@ -278,54 +278,70 @@ def athlete_person_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return people.person_clusters(build_athletes(spark, data_dir))
 
 
+def athlete_birth_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    return people.birth_years(union_seasons(spark, data_dir))
+
+
+def misspelled_athlete_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return people.misspelled_names(union_seasons(spark, data_dir))
+
+
+def team_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.team_alias_groups(build_regions(spark, data_dir), union_seasons(spark, data_dir))
+
+
 def medal_chance_model(spark: SparkSession, data_dir: str) -> DataFrame:
     c = _curated(spark, data_dir)
     return medal_model.medal_chance(c.union, c.regions)
 
 
 # --- streaming -------------------------------------------------------------------
+#
+# Each takes a folder ``root`` for its progress and output.  Called again with the
+# same one, a job resumes and takes only files that are new; without it, a job
+# starts afresh in a folder of its own.
 
-def streaming_dedup_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = scratch_path(spark, "dedup-stream")
-    stream = stream_table(spark, data_dir, "summer_entries.parquet")
-    entries.dedup_stream(stream, f"{root}/rows", f"{root}/checkpoint")
+def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return stream_table(spark, table_path(data_dir, name))
+
+
+def streaming_dedup_entries(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    root = root or scratch_path(spark, "dedup-stream")
+    entries.dedup_stream(_stream(spark, data_dir, "summer_entries"), f"{root}/rows", f"{root}/checkpoint")
     return entries.read_dedup_output(spark, f"{root}/rows")
 
 
-def streaming_medal_standings(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = scratch_path(spark, "medal-standings")
-    regions = model.build_regions(read_table(spark, data_dir, "region_codes"))
-    job = entries.MedalStandings(root, regions)
-    job.run(stream_table(spark, data_dir, "summer_entries.parquet"),
-            stream_table(spark, data_dir, "winter_entries.parquet"), f"{root}/checkpoint")
+def streaming_medal_standings(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    root = root or scratch_path(spark, "medal-standings")
+    job = entries.MedalStandings(root, build_regions(spark, data_dir))
+    job.run(_stream(spark, data_dir, "summer_entries"), _stream(spark, data_dir, "winter_entries"), f"{root}/checkpoint")
     return spark.read.parquet(job.output)
 
 
-def streaming_hourly_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = scratch_path(spark, "hourly-arrivals")
-    job = landing_streams.HourlyArrivals(root)
-    job.run(stream_table(spark, data_dir, "landing_files.parquet"), f"{root}/checkpoint")
+def _landing_job(kind, spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    job = kind(root)
+    job.run(_stream(spark, data_dir, "landing_files"), f"{root}/checkpoint")
     return job.result(spark)
 
 
-def streaming_landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = scratch_path(spark, "landing-quarantine")
-    job = landing_streams.LandingQuarantine(root)
-    job.run(stream_table(spark, data_dir, "landing_files.parquet"), f"{root}/checkpoint")
-    return job.result(spark)
+def streaming_hourly_arrivals(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    return _landing_job(landing_streams.HourlyArrivals, spark, data_dir, root or scratch_path(spark, "hourly-arrivals"))
 
 
-def streaming_first_seen_athletes(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = scratch_path(spark, "first-seen")
-    job = landing_streams.FirstSeenAthletes(root)
-    job.run(stream_table(spark, data_dir, "landing_files.parquet"), f"{root}/checkpoint")
-    return job.result(spark)
+def streaming_landing_quarantine(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    return _landing_job(landing_streams.LandingQuarantine, spark, data_dir, root or scratch_path(spark, "landing-quarantine"))
+
+
+def streaming_first_seen_athletes(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    return _landing_job(landing_streams.FirstSeenAthletes, spark, data_dir, root or scratch_path(spark, "first-seen"))
 
 
-def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = scratch_path(spark, "incremental-refresh")
-    job = refresh.IncrementalRefresh(root, fresh_database(spark, "games"),
-                                     read_table(spark, data_dir, "region_codes"))
+def incremental_refresh(spark: SparkSession, data_dir: str, root: str | None = None, database: str | None = None) -> DataFrame:
+    """Bring the tables of ``database`` up to date; to resume, give the same ``root`` and ``database``."""
+    if (root is None) != (database is None):
+        raise ValueError("progress and tables belong together: give both root and database, or neither")
+    root = root or scratch_path(spark, "incremental-refresh")
+    job = refresh.IncrementalRefresh(root, database or fresh_database(spark, "games"), read_table(spark, data_dir, "region_codes"))
     job.load_codes(spark)
-    job.run(stream_table(spark, data_dir, "landing_files.parquet"), f"{root}/checkpoint")
+    job.run(_stream(spark, data_dir, "landing_files"), f"{root}/checkpoint")
     return job.counts(spark)

@@ -9,7 +9,7 @@ sort-merge as Spark chooses, with AQE splitting a skewed partition); joins to
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.functions.calendar import decade
@@ -92,12 +92,14 @@ def participation_by_region_and_sex(regions: DataFrame, athletes: DataFrame, eve
 def edition_summary(regions: DataFrame, athletes: DataFrame, event_results: DataFrame) -> DataFrame:
     """One profile row per (YEAR, SEASON) of the results."""
     edition = ["YEAR", "SEASON"]
-    base = event_results.groupBy(*edition).agg(
+    # Count per event first: distinct values are then taken from that small frame.
+    counted = event_results.groupBy(*edition, "CITY", "SPORT", "EVENT").agg(_count().alias("n"), F.count("MEDAL").alias("medals"))
+    base = counted.groupBy(*edition).agg(
         F.array_sort(F.collect_set("CITY")).alias("CITIES"),
-        _count().alias("RESULTS"),
-        F.count_distinct("SPORT").alias("SPORTS"),
-        F.count_distinct("EVENT").alias("EVENTS"),
-        F.count("MEDAL").alias("MEDALS"))
+        F.sum("n").alias("RESULTS"),
+        F.size(F.collect_set("SPORT")).cast("bigint").alias("SPORTS"),
+        F.size(F.collect_set("EVENT")).cast("bigint").alias("EVENTS"),
+        F.sum("medals").alias("MEDALS"))
     # Athletes and regions per edition go through distinct (edition, athlete)
     # pairs, so the joins to athletes and regions see each pair once.
     pairs = event_results.select(*edition, "ATHLETEID").distinct()
@@ -212,6 +214,20 @@ def region_code_aliases(regions: DataFrame) -> DataFrame:
             .where(F.col("CODE_COUNT") > 1))
 
 
+def team_alias_groups(regions: DataFrame, union: DataFrame) -> DataFrame:
+    """Teams named after a region with a number, such as "X-2", with the region's own team and each one's share.
+
+    Entries are counted per team first; everything after works on team names.
+    """
+    teams = union.where(F.col("Team").isNotNull()).groupBy(F.col("Team").alias("TEAM")).agg(_count().alias("ENTRIES"))
+    numbered = r"^([\s\S]*)-[0-9]+\z"
+    aliases = (teams.where(F.col("TEAM").rlike(numbered)).withColumn("BASE_TEAM", F.regexp_extract("TEAM", numbered, 1))
+               .join(regions.select(F.col("REGION").alias("BASE_TEAM")), "BASE_TEAM", "left_semi"))
+    bases = teams.join(aliases.select(F.col("BASE_TEAM").alias("TEAM")), "TEAM", "left_semi").withColumn("BASE_TEAM", F.col("TEAM"))
+    total = F.sum("ENTRIES").over(Window.partitionBy("BASE_TEAM"))
+    return aliases.unionByName(bases).select("BASE_TEAM", "TEAM", "ENTRIES", (F.col("ENTRIES") / total).alias("ENTRY_SHARE"))
+
+
 def name_variant_groups(athletes: DataFrame) -> DataFrame:
     """Names equal after Unicode NFC, lower-casing and white-space folding."""
     named = athletes.where(F.col("NAME").isNotNull()).select("NAME", "SEX", "NOC").distinct()

@@ -36,29 +36,13 @@ def landed_records(landing: DataFrame, strict: bool = True) -> DataFrame:
 
 def folder_type_map(records: DataFrame, folders=FOLDERS) -> dict[str, dict[str, str]]:
     """Inferred type per column, per folder (one small row per folder column)."""
-    cells = records.select("path", "folder", "RECORD", "fields",
-                           F.posexplode("columns").alias("p", "COLUMN_NAME"))
-    cells = cells.select("folder", "COLUMN_NAME", "p", F.get(F.col("fields"), F.col("p") + 1).alias("RAW"))
-    v = csvtext.as_missing(F.col("RAW"))
-    stats = cells.groupBy("folder", "COLUMN_NAME").agg(
-        F.count(v).alias("n"),
-        F.count(F.when(v.isNotNull() & ~v.rlike(csvtext.INT_PATTERN), 1)).alias("not_int"),
-        F.count(F.when(v.isNotNull() & ~v.rlike(csvtext.DECIMAL_PATTERN), 1)).alias("not_decimal"),
-        F.count(F.when(v.isNotNull() & ~v.isin(*csvtext.BOOLEAN_SPELLINGS), 1)).alias("not_boolean"),
-        F.min("p").alias("first_position"))
+    cells = records.select("folder", "fields", F.posexplode("columns").alias("p", "column"))
+    value = csvtext.as_missing(F.get(F.col("fields"), F.col("p") + 1))
+    found = (cells.groupBy("folder", "column").agg(*csvtext.type_counts(value), F.min("p").alias("first_position"))
+             .select("folder", "column", "first_position", csvtext.inferred_type().alias("type")))
     out: dict[str, dict[str, str]] = {f: {} for f in folders}
-    for r in stats.orderBy("folder", "first_position", "COLUMN_NAME").collect():
-        if r["n"] == 0:
-            t = "double"
-        elif r["not_int"] == 0:
-            t = "bigint"
-        elif r["not_decimal"] == 0:
-            t = "double"
-        elif r["not_boolean"] == 0:
-            t = "boolean"
-        else:
-            t = "string"
-        out.setdefault(r["folder"], {})[r["COLUMN_NAME"]] = t
+    for r in found.orderBy("folder", "first_position", "column").collect():
+        out.setdefault(r["folder"], {})[r["column"]] = r["type"]
     return out
 
 
