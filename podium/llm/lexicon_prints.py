@@ -1,8 +1,7 @@
 """Document fingerprints from the terms of a lexicon (I-Match), in DataFrame operations only.
 
-The lexicon holds terms that are neither common nor rare: a fixed number of
-them, drawn by hash from all terms whose inverse document frequency over the
-whole corpus lies in a band.  A document's terms in the lexicon are sorted and
+The lexicon holds all terms that are neither common nor rare: those whose
+inverse document frequency over the whole corpus lies in a band.  A document's terms in the lexicon are sorted and
 hashed, once for the full lexicon and once for each of several random parts of
 it, from a quarter down to a 256th.  Edited documents still agree in the parts
 that hold none of the changed terms; the small parts serve long documents, the
@@ -14,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-LEXICON = 4096
 LEAST_IDF, MOST_IDF = 4, 9  # powers of two: terms in one of 16 down to one of 512 documents
 PARTS = 32
 DIGITS = 4
@@ -27,22 +25,23 @@ def terms_of(text: Column) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def draw_lexicon(docs: DataFrame, text_col: str = "text") -> list[int]:
-    """At most LEXICON term hashes from the band, from document frequencies over all texts."""
+def find_lexicon(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """One row, ``lexicon``: all term hashes of the band in order, from document frequencies over all texts.
+
+    A term of the band is in one of 2 ** MOST_IDF texts or more, so there are at
+    most that many times the distinct terms of an average text, at any number of texts.
+    """
     total = docs.count()
     frequency = docs.select(F.explode(terms_of(F.col(text_col))).alias("term")).groupBy("term").agg(F.count("*").alias("docs"))
     band = frequency.where((F.col("docs") > 1) & (F.col("docs") >= total / 2 ** MOST_IDF) & (F.col("docs") <= total / 2 ** LEAST_IDF))
-    return [r.term for r in band.orderBy(F.xxhash64("term"), "term").limit(LEXICON).collect()]
+    return band.agg(F.sort_array(F.collect_list("term")).alias("lexicon")).checkpoint()
 
 
-def fingerprint(text: Column, lexicon: list[int]) -> Column:
-    """Four hex digits for the lexicon and for each of its parts; dashes for a part with none of the text's terms.
+def with_fingerprint(docs: DataFrame, lexicon: DataFrame, text_col: str, name: str) -> DataFrame:
+    """Add ``name``: four hex digits for the lexicon and for each of its parts; dashes for a part with none of the text's terms.
 
     A text without any term of the lexicon is told apart by all its terms.
     """
-    every = terms_of(text)
-    known = F.array(*map(F.lit, lexicon)) if lexicon else F.lit(None).cast("array<bigint>")
-
     def digits(terms: Column) -> Column:
         return F.lower(F.substring(F.lpad(F.hex(F.xxhash64(terms)), 16, "0"), 17 - DIGITS, DIGITS))
 
@@ -55,10 +54,11 @@ def fingerprint(text: Column, lexicon: list[int]) -> Column:
                             lambda some: F.when(F.size(some) == 0, NO_TERM).otherwise(digits(some)))
         return F.concat(digits(terms), F.array_join(parts, ""))
 
-    # One-element arrays make Spark compute the terms once for all parts.
-    return F.transform(F.transform(F.array(every), lambda all_: F.struct(
-        all_.alias("all"), F.sort_array(F.coalesce(F.array_intersect(all_, known), F.array().cast("array<bigint>"))).alias("known"))),
-        lambda t: F.when(F.size(t["known"]) > 0, prints(t["known"])).otherwise(F.repeat(digits(F.sort_array(t["all"])), PARTS)))[0]
+    # The lexicon comes first, so that the set to look terms up in is the text's own, and the terms found are in order.
+    found = (docs.crossJoin(F.broadcast(lexicon)).withColumn("every_term", terms_of(F.col(text_col)))
+             .withColumn("known_terms", F.array_intersect("lexicon", "every_term")))
+    return found.select(*docs.columns, F.when(F.size("known_terms") > 0, prints(F.col("known_terms")))
+                        .otherwise(F.repeat(digits(F.sort_array("every_term")), PARTS)).alias(name))
 
 
 def likeness(one: Column, other: Column) -> Column:
@@ -97,14 +97,14 @@ def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     their text; an empty table gives no rows.
     """
     given = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    lexicon = draw_lexicon(given)
-    given = given.select("id", F.coalesce(F.col("id").cast("long"), F.lit(-1 << 63)).alias("at"), "text",
-                         fingerprint(F.col("text"), lexicon).alias("fingerprint"))
+    lexicon = find_lexicon(given)
+    given = with_fingerprint(given.select("id", F.coalesce(F.col("id").cast("long"), F.lit(-1 << 63)).alias("at"), "text"),
+                             lexicon, "text", "fingerprint")
     rows = with_next(given, "at", ["text", "fingerprint"], int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.col("text").substr(F.lit(1), F.length("text") - half), F.col("next_text").substr(F.lit(1), half))
-    rows = (rows.select("id", F.length("text").cast("long").alias("n_chars"), "fingerprint", "next_fingerprint", edited.alias("edited"))
-            .select("*", fingerprint(F.col("edited"), lexicon).alias("edited_fingerprint")))
+    rows = with_fingerprint(rows.select("id", F.length("text").cast("long").alias("n_chars"), "fingerprint", "next_fingerprint", edited.alias("edited")),
+                            lexicon, "edited", "edited_fingerprint")
     return rows.select(F.col("id").alias(id_col), "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
                        "fingerprint", "edited_fingerprint", likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
                        likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"))

@@ -228,6 +228,14 @@ def test_edited_texts_stay_nearer_than_the_next(documents, odd):
     assert lexicon_prints.fingerprint_edits(odd).count() == len(ODD) + 1
 
 
+def test_every_term_of_the_band_tells_texts_apart(spark):
+    # Made-up texts: 100 sets of 60 terms, each set twice in full and once without one term.
+    blocks = [[f"t{60 * i + j}" for j in range(60)] for i in range(100)]
+    rows = [(i + 100 * part, " ".join(b[part == 1:])) for part in range(3) for i, b in enumerate(blocks)]
+    found = {r.doc_id: r.fingerprint for r in lexicon_prints.fingerprint_edits(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(found[i] == found[i + 200] != found[i + 100] for i in range(100))
+
+
 def test_empty_tables_give_no_rows(spark, tmp_path):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, toxic int")
     path = jobs.vocabulary("word_bpe_49k.json")
