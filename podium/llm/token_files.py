@@ -1,7 +1,8 @@
 """Token ids of a corpus as compressed binary files in document order.
 
-Ids are stored with one canonical Huffman code of at most 15 bits, built from
-their counts over the whole corpus.  A folder holds ``codebook`` (the code
+Ids are stored with one canonical Huffman code, built from their counts over
+the whole corpus.  Its codes have at most 15 bits, or more where a corpus uses
+so many ids that 15 bits leave little room.  A folder holds ``codebook`` (the code
 length of every id, which defines the code) and ``documents`` (part files in
 ascending ID order).  A document's record is::
 
@@ -37,6 +38,7 @@ DECODE_IDS = 1 << 21
 def code_lengths(counts: np.ndarray, most_bits: int = MOST_BITS) -> np.ndarray:
     """Huffman code length of every id that occurs, 0 for the rest, none over ``most_bits``.
 
+    The limit rises to one bit more than it takes to number the ids that occur.
     Lengths beyond the limit are cut to it; the codes that no longer fit are
     made up for by lengthening the rarest ids that still have room.
     """
@@ -46,6 +48,7 @@ def code_lengths(counts: np.ndarray, most_bits: int = MOST_BITS) -> np.ndarray:
     if len(heap) < 2:
         lengths[[i for _, _, i in heap]] = 1
         return lengths
+    most_bits = max(most_bits, (len(heap) - 1).bit_length() + 1)
     heapq.heapify(heap)
     while len(heap) > 1:
         a, b = heapq.heappop(heap), heapq.heappop(heap)
@@ -68,13 +71,19 @@ def code_lengths(counts: np.ndarray, most_bits: int = MOST_BITS) -> np.ndarray:
     return lengths
 
 
+def longest_code(lengths: np.ndarray) -> int:
+    """Bits of the longest code of a codebook, which is also what a decoder looks at."""
+    return int(lengths.max(initial=1))
+
+
 def canonical_codes(lengths: np.ndarray) -> np.ndarray:
     """Codes in order of length, then id; each is the one before plus one, shifted to its length."""
     used = np.flatnonzero(lengths)
     used = used[np.argsort(lengths[used], kind="stable")]
-    step = np.int64(1) << (MOST_BITS - lengths[used].astype(np.int64))
+    spare = longest_code(lengths) - lengths[used].astype(np.int64)
+    step = np.int64(1) << spare
     codes = np.zeros(len(lengths), np.uint64)
-    codes[used] = (np.cumsum(step) - step) >> (MOST_BITS - lengths[used].astype(np.int64))
+    codes[used] = (np.cumsum(step) - step) >> spare
     return codes
 
 
@@ -104,7 +113,8 @@ def encode_documents(ids: np.ndarray, bounds: np.ndarray, lengths: np.ndarray, c
 def decode_documents(code: bytes, starts: np.ndarray, sizes: np.ndarray, checkpoints: np.ndarray,
                      table: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Ids of documents whose codes start at the byte positions ``starts``."""
-    data = np.frombuffer(code + bytes(8), np.uint8)
+    data, longest = np.frombuffer(code + bytes(8), np.uint8), longest_code(lengths)
+    wide = longest > 17  # with up to 7 bits before it, a longer code can reach into a fourth byte
     stretches = -(-sizes // STRETCH)
     full, last = sizes // STRETCH, np.cumsum(stretches) - 1
     taken = np.zeros(int(stretches.sum()), np.int64)  # bits of the stretches before, within the document
@@ -126,18 +136,21 @@ def decode_documents(code: bytes, starts: np.ndarray, sizes: np.ndarray, checkpo
             break
         at = bit[:n] >> 3
         window = data[at].astype(np.uint32) << 16 | data[at + 1].astype(np.uint32) << 8 | data[at + 2]
-        found = table[window >> (24 - MOST_BITS - (bit[:n] & 7)).astype(np.uint32) & (1 << MOST_BITS) - 1]
+        if wide:
+            window = window << 8 | data[at + 3]
+        found = table[window >> (24 + 8 * wide - longest - (bit[:n] & 7)).astype(np.uint32) & (1 << longest) - 1]
         ids[out_at[:n] + k] = found
         bit[:n] += lengths[found]
     return ids
 
 
 def decoding_table(lengths: np.ndarray) -> np.ndarray:
-    """The id that every 15-bit window starts with."""
+    """The id that every window of as many bits as the longest code starts with."""
+    longest = longest_code(lengths)
     used = np.flatnonzero(lengths)
     used = used[np.argsort(lengths[used], kind="stable")]
-    table = np.repeat(used, 1 << MOST_BITS - lengths[used].astype(int))
-    return np.concatenate([table, np.zeros((1 << MOST_BITS) - len(table), int)]).astype(np.uint32)
+    table = np.repeat(used, 1 << longest - lengths[used].astype(int))
+    return np.concatenate([table, np.zeros((1 << longest) - len(table), int)]).astype(np.uint32)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int,
@@ -199,7 +212,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Decode the files: ``doc_id``, ``start`` (ids of all documents before it), ``n_tokens``, ``ids_crc32``, ``ids``."""
     book = next(r.content for r in read_files(spark, f"{path}/codebook").collect() if len(r.content))
     lengths = np.frombuffer(bytes(book[:-1]), np.uint8)
-    table = decoding_table(lengths)
+    table, longest = decoding_table(lengths), longest_code(lengths)
 
     def records(content: bytes):
         """Position and header of each document's record, in stretches of bounded total size."""
@@ -225,7 +238,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                     checkpoints = np.frombuffer(b"".join(content[a:b] for a, b in zip(marks, starts)), np.uint16)
                     low = marks[0]
                     sizes = np.array(sizes)
-                    high = starts[-1] + int(sizes[-1]) * MOST_BITS // 8 + 4
+                    high = starts[-1] + int(sizes[-1]) * longest // 8 + 4
                     ids = decode_documents(content[low:high], np.array(starts) - low, sizes, checkpoints, table, lengths)
                     bounds = bounds_of(sizes)
                     raw = memoryview(ids).cast("B")

@@ -98,6 +98,18 @@ def test_codes_keep_to_their_longest_length():
     assert sum(2.0 ** -int(n) for n in lengths[1:]) <= 1
 
 
+@pytest.mark.parametrize("used", [2000, 32769, 49408, 200000])
+def test_codes_name_every_id_in_use(used):
+    rng = np.random.default_rng(used)
+    ids = rng.permutation(np.concatenate([np.arange(used), np.zeros(9 * used, int), rng.integers(0, 50, used)]))
+    lengths = token_files.code_lengths(np.bincount(ids))
+    assert (lengths > 0).all() and sum(2.0 ** -lengths.astype(float)) <= 1
+    bounds = np.array([0, 3, 3, 1000, len(ids)])
+    code, at, checkpoints, _ = token_files.encode_documents(ids, bounds, lengths, token_files.canonical_codes(lengths))
+    found = token_files.decode_documents(code, at[:-1], np.diff(bounds), checkpoints, token_files.decoding_table(lengths), lengths)
+    assert (found == ids).all()
+
+
 @pytest.mark.parametrize("table", ["documents", "odd"])
 def test_byte_pairs_equal_the_reference_encoder(table, request):
     docs, path = request.getfixturevalue(table), jobs.vocabulary("byte_bpe_multi_50k.tiktoken")
