@@ -12,17 +12,21 @@ def held_out(id_col: str) -> F.Column:
 
 
 def sample_per_label(labelled: DataFrame, label_col: str, most: int) -> DataFrame:
-    """At most ``most`` rows of each label with text, drawn evenly by a hash of the text; the same rows every time.
+    """At most ``most`` distinct texts of each label, drawn evenly by a hash of the text; the same texts every time.
 
-    Labels with very many rows are thinned by the hash before rows are ordered,
-    so the ordering sees a few times ``most`` rows of each label at any size.
+    Copies of a text count once, so a text that occurs often takes one place;
+    null and empty texts take none.  Labels with very many texts are thinned by
+    the hash before hashes are ordered, so the ordering sees a few times
+    ``most`` hashes of each label at any size.
     """
-    some = labelled.where(F.col(label_col).isNotNull())
-    sizes = some.groupBy(F.col(label_col).alias("of_label")).agg(F.count("*").alias("label_rows"))
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 40))
+    some = labelled.where(F.col(label_col).isNotNull() & (F.length("text") > 0)).withColumn("text_hash", F.xxhash64("text"))
+    texts = some.select(F.col(label_col).alias("of_label"), F.col("text_hash").alias("of_hash")).distinct()
     # A row per label, and a model's labels are few: each takes a part of the model.
-    thinned = (some.join(F.broadcast(sizes), F.col(label_col) == F.col("of_label")).where(F.length("text") > 0)
-               .where(draw.cast("double") * F.col("label_rows") <= F.lit(4.0 * most * (1 << 40))))
-    order = Window.partitionBy(label_col).orderBy(F.xxhash64("text", F.lit(1)), F.length("text"))
-    return (thinned.withColumn("draw", F.row_number().over(order)).where(F.col("draw") <= most)
-            .drop("draw", "of_label", "label_rows"))
+    sizes = texts.groupBy(F.col("of_label").alias("sized")).agg(F.count("*").alias("label_texts"))
+    draw = F.pmod("of_hash", F.lit(1 << 40))
+    thinned = (texts.join(F.broadcast(sizes), F.col("of_label") == F.col("sized"))
+               .where(draw.cast("double") * F.col("label_texts") <= F.lit(4.0 * most * (1 << 40))))
+    order = Window.partitionBy("of_label").orderBy(F.xxhash64("of_hash", F.lit(1)), "of_hash")
+    drawn = thinned.withColumn("draw", F.row_number().over(order)).where(F.col("draw") <= most).select("of_label", "of_hash")
+    return (some.join(F.broadcast(drawn), (F.col(label_col) == F.col("of_label")) & (F.col("text_hash") == F.col("of_hash")))
+            .dropDuplicates([label_col, "text_hash"]).select(*labelled.columns))

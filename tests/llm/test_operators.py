@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from podium.llm import byte_bpe, graph, jobs, language, lexicon_prints, packing, repeats, simhash, token_files, toxicity, warc
-from podium.llm.sampling import held_out
+from podium.llm.sampling import held_out, sample_per_label
 from tests.conftest import data_dir
 
 # Made-up texts: null, empty, blank, unusual white space and letters, repeats, and a long one.
@@ -200,6 +200,16 @@ def test_models_tell_held_out_documents(spark):
     assert sum(r.lang == r.lang_pred for r in rows) >= 0.95 * len(rows)
 
 
+def test_samples_count_copies_once(spark):
+    # Made-up texts: 10 with 5,000 copies each, 300 of which one has 5,000 copies, and rows without a text.
+    copies = spark.range(50000).select(F.lit("a").alias("label"), F.concat(F.lit("copied "), F.col("id") % 10).alias("text"))
+    mixed = spark.range(5299).select(F.lit("b").alias("label"), F.concat(F.lit("mixed "), F.greatest(F.col("id") - 4999, F.lit(0))).alias("text"))
+    blank = spark.range(50000).select(F.lit("b").alias("label"), F.when(F.col("id") % 2 == 0, "").alias("text"))
+    rows = sample_per_label(copies.union(mixed).union(blank), "label", 200).collect()
+    found = collections.Counter(r.label for r in rows)
+    assert found == {"a": 10, "b": 200} and len({r.text for r in rows}) == 210
+
+
 def test_models_take_odd_rows(odd):
     scores = toxicity.score(odd, {"": -9.0, "word": 1.0}).collect()
     assert len(scores) == len(ODD) + 1 and all(0 <= r.score <= 1 for r in scores)
