@@ -26,7 +26,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a letter; dictionaries are learned from the documents' own language column."""
+    """Drop documents in no clear language; dictionaries are learned from the documents' own language column."""
     return language.keep_known(docs, language.learn_dictionaries(docs))
 
 

@@ -23,8 +23,9 @@ BLOCK = 4096
 DICTIONARY_BYTES = 96 << 10
 TEXTS_PER_LANGUAGE = 400
 FULL_MARGIN = 0.08
-LEAST_SCORE = 0.02
-SHORT = 1000
+# On labelled documents and on random letters, a margin of 4 % told nearly all of them apart from 70 compressed bytes up.
+LEAST_SCORE = 0.5
+SHORT = 70
 
 
 def plain_letters(texts: pa.Array) -> pa.Array:
@@ -59,17 +60,18 @@ class Classifier:
             self.compress.append(zstandard.ZstdCompressor(dict_data=content, write_content_size=False, write_dict_id=False).compress)
 
     def __call__(self, texts: pa.Array) -> tuple[list[str], list[float], list[int]]:
-        """Each text's language and margin, as ``predict`` returns them, and its bytes of letters."""
+        """Each text's language and margin, as ``predict`` returns them, and its compressed bytes (0 without a letter)."""
         languages, scores, sizes = [], [], []
         for text in plain_letters(texts):
             raw = text.as_buffer().to_pybytes()
-            sizes.append(len(raw))
             if not raw or not self.names:
+                sizes.append(len(raw))
                 languages.append(UNKNOWN)
                 scores.append(0.0)
                 continue
             blocks = [raw[a:a + BLOCK] for a in range(0, len(raw), BLOCK)]
             taken = sorted((sum([len(c(b)) for b in blocks]), name) for c, name in zip(self.compress, self.names))
+            sizes.append(taken[0][0])
             languages.append(taken[0][1])
             scores.append(min(1.0, (taken[1][0] / taken[0][0] - 1) / FULL_MARGIN) if len(taken) > 1 else 1.0)
         return languages, scores, sizes
@@ -98,7 +100,8 @@ def keep_known(docs: DataFrame, dictionaries: dict[str, bytes], text_col: str =
     """The rows whose language is clear, with all their columns.
 
     Texts without a letter go, and texts whose margin is narrower than
-    ``least_score``; a short text has no margin to speak of and stays.
+    ``least_score``.  A text that compresses to less than SHORT bytes, short or
+    the same word over and over, has no margin to speak of and stays.
     """
 
     def run(batches):

@@ -200,6 +200,18 @@ def test_models_tell_held_out_documents(spark):
     assert sum(r.lang == r.lang_pred for r in rows) >= 0.95 * len(rows)
 
 
+def test_texts_in_no_language_go_and_clean_ones_stay(spark):
+    docs = spark.read.parquet(f"{data_dir('sf0.1')}/documents.parquet").where("length(trim(text)) > 0")
+    dictionaries = language.learn_dictionaries(docs.where(~held_out("doc_id")))
+    clean = docs.where(held_out("doc_id")).select("text")
+    for some in (clean.where("length(text) < 1000"), clean.where("length(text) >= 1000"), clean.select(F.substring("text", 1, 60).alias("text"))):
+        assert language.keep_known(some, dictionaries).count() >= 0.995 * some.count()
+    # Made-up texts of random letters.
+    rng = random.Random(5)
+    noise = [(" ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(2, 9))) for _ in range(n)),) for n in (50, 230, 600, 2000) for _ in range(50)]
+    assert language.keep_known(spark.createDataFrame(noise, "text string"), dictionaries).count() <= 0.02 * len(noise)
+
+
 def test_samples_count_copies_once(spark):
     # Made-up texts: 10 with 5,000 copies each, 300 of which one has 5,000 copies, and rows without a text.
     copies = spark.range(50000).select(F.lit("a").alias("label"), F.concat(F.lit("copied "), F.col("id") % 10).alias("text"))
