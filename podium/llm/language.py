@@ -11,7 +11,7 @@ from __future__ import annotations
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.llm.arrays import text_slices
@@ -36,10 +36,11 @@ def plain_letters(texts: pa.Array) -> pa.Array:
 def learn_dictionaries(labelled: DataFrame, lang_col: str = "lang", texts: int = TEXTS_PER_LANGUAGE) -> dict[str, bytes]:
     """Raw text of every language, an equal part from each of at most ``texts`` sampled texts."""
     sample = sample_per_label(labelled.select(F.col(lang_col).cast("string").alias("lang"), "text"), "lang", texts)
-    share = DICTIONARY_BYTES // texts
+    # Only as much of each sampled text is fetched as the dictionary takes from it: more where a language has few texts.
+    sample = sample.select("lang", F.substring("text", 1, 4 * DICTIONARY_BYTES).alias("text"))
+    share = F.floor(F.lit(DICTIONARY_BYTES) / F.count("*").over(Window.partitionBy("lang"))).cast("int")
     found: dict[str, list[bytes]] = {}
-    # Only as much of each sampled text is fetched as the dictionary takes from it.
-    for row in sample.select("lang", F.substring("text", 1, 4 * share).alias("text")).orderBy("lang", "text").collect():
+    for row in sample.select("lang", F.col("text").substr(F.lit(1), 4 * share).alias("text")).orderBy("lang", "text").collect():
         found.setdefault(row.lang, []).append(plain_letters(pa.array([row.text]))[0].as_py().encode())
     out = {}
     for lang, parts in found.items():
