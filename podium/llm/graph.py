@@ -34,7 +34,7 @@ def beam_search(points: np.ndarray, edges: np.ndarray, start: int, queries: np.n
     seen = np.zeros((many, len(points) + 1), bool)
     seen[:, [start, -1]] = True  # the last column stands for missing edges
     ids = np.full((many, beam), -1)
-    near = np.full((many, beam), -np.inf, np.float32)
+    near = np.full((many, beam), -np.inf, points.dtype)
     ids[:, 0], near[:, 0] = start, queries @ points[start]
     open_ = np.zeros((many, beam), bool)
     open_[:, 0] = True
@@ -102,7 +102,8 @@ def build_graph(points: np.ndarray, seed: int = 7) -> tuple[np.ndarray, int]:
             place = np.arange(len(target)) - np.repeat(first, np.diff(np.append(first, len(target))))
             more = np.full((len(ends), int(place.max(initial=0)) + 1), -1)
             more[np.searchsorted(ends, target), place] = source
-            joined = np.concatenate([edges[ends], more], axis=1)
+            joined = np.sort(np.concatenate([edges[ends], more], axis=1), axis=1)
+            joined[:, 1:][joined[:, 1:] == joined[:, :-1]] = -1  # a search would meet the same point twice
             joined = -np.sort(-joined, axis=1)
             full = (joined >= 0).sum(axis=1) > width
             edges[ends[~full]] = joined[~full, :width]
@@ -130,8 +131,7 @@ def nearest(vectors: DataFrame, queries: F.Column, k: int = 20, id_col: str = "v
     order = Window.partitionBy("vector").orderBy("id")
     points = (usable.select("id", "vector").distinct().withColumn("place", F.row_number().over(order)).where(F.col("place") <= k + 1)
               .groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids")).checkpoint())
-    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x))
-    groups = points.groupBy(F.size("vector").alias("length")).agg(F.count("*").alias("many"), F.max(norm).alias("longest"))
+    groups = points.groupBy(F.size("vector").alias("length")).agg(F.count("*").alias("many"))
     # A row for each vector length that occurs; the number of shards follows the number of vectors.
     dealt = (points.join(F.broadcast(groups), F.size("vector") == F.col("length"))
              .withColumn("shards", F.ceil(F.col("many") / SHARD).cast("int"))
@@ -139,9 +139,9 @@ def nearest(vectors: DataFrame, queries: F.Column, k: int = 20, id_col: str = "v
 
     def build(table: pa.Table) -> pa.Table:
         plain = np.stack(table["vector"].to_numpy())
-        longest = table["longest"][0].as_py()
-        rest = np.sqrt(np.maximum(longest ** 2 - (plain ** 2).sum(axis=1), 0))
-        edges, start = build_graph(np.column_stack([plain, rest]).astype(np.float32) / np.float32(longest))
+        squares = (plain ** 2).sum(axis=1)
+        # In double precision: beside one very long vector, all others are close together.
+        edges, start = build_graph(np.column_stack([plain, np.sqrt(squares.max() - squares)]) / np.sqrt(squares.max()))
         ids = np.full((len(plain), k + 1), -1)
         own = table["ids"].to_pylist()
         for row, some in enumerate(own):

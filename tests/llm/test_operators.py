@@ -212,6 +212,13 @@ def test_texts_in_no_language_go_and_clean_ones_stay(spark):
     assert language.keep_known(spark.createDataFrame(noise, "text string"), dictionaries).count() <= 0.02 * len(noise)
 
 
+def test_few_long_texts_fill_a_dictionary(spark):
+    # Made-up texts: five long ones of one language, many short ones of another.
+    rows = [("aa", f"{'x' * k} " + "word " * 9000) for k in range(1, 6)] + [("bb", f"{'y' * k} " + "other " * 90) for k in range(1, 400)]
+    found = language.learn_dictionaries(spark.createDataFrame(rows, "lang string, text string"))
+    assert len(found["aa"]) > 0.99 * language.DICTIONARY_BYTES
+
+
 def test_samples_count_copies_once(spark):
     # Made-up texts: 10 with 5,000 copies each, 300 of which one has 5,000 copies, and rows without a text.
     copies = spark.range(50000).select(F.lit("a").alias("label"), F.concat(F.lit("copied "), F.col("id") % 10).alias("text"))
@@ -251,6 +258,18 @@ def test_search_finds_most_true_neighbours(spark):
     assert hits >= 0.9 * 20 * len(got)
 
 
+def test_one_long_vector_leaves_the_others_findable(spark):
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(3000, 16))
+    vectors[0] *= 1e5
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = {(r.query_id, r.vec_id) for r in graph.nearest(table, F.col("vec_id") % 20 == 0).collect()}
+    score = vectors[::20] @ vectors.T
+    score[np.arange(150), np.arange(0, 3000, 20)] = -np.inf
+    best = {(20 * q, int(i)) for q, row in enumerate(np.argsort(-score, axis=1)[:, :20]) for i in row}
+    assert len(best & got) >= 0.95 * len(best) and min(i for _, i in got) >= 0
+
+
 def test_edited_texts_stay_nearer_than_the_next(documents, odd):
     docs = sorted((r.doc_id, r.text or "") for r in documents.collect())
     got = {r.doc_id: r for r in lexicon_prints.fingerprint_edits(documents).collect()}
