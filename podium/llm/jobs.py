@@ -7,11 +7,12 @@ Vocabulary files are taken from the folder in the environment variable
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.llm import byte_bpe, graph, language, lexicon_prints, packing, repeats, simhash, token_files, toxicity, warc
+from podium.llm import alignment, byte_bpe, graph, language, lexicon_prints, merkle, packing, repeats, simhash, token_files, toxicity, warc
 from podium.llm.sampling import held_out
 from podium.session import scratch_path
 from podium.sources.raw import read_table
@@ -82,3 +83,30 @@ def predict_language(spark: SparkSession, data_dir: str) -> DataFrame:
 def fingerprint_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint all documents and an edited version of each, and compare."""
     return lexicon_prints.fingerprint_edits(read_table(spark, data_dir, "documents"))
+
+
+def prove_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a Merkle manifest of all documents, then check each one against the root by its proof.
+
+    To show that changes are found, a third of the documents is checked with
+    the text's letters A-Z in lower case.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    altered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    is_altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    leaves = docs.select("doc_id", "lang", merkle.row_digest(*fields, "text").alias("leaf"),
+                         F.when(is_altered, merkle.row_digest(*fields, altered)).alias("altered_leaf"))
+    path = scratch_path(spark, "manifest")
+    merkle.write_manifest(leaves, path, group_col="lang", order_col="doc_id", digest_col="leaf")
+    proofs = merkle.read_proofs(spark, path).withColumn(
+        "folded_root", merkle.folded(F.coalesce("altered_leaf", "leaf"), F.col("siblings")))
+    return proofs.select("doc_id", "leaf", "subroot", "root", merkle.siblings_digest(F.col("siblings")).alias("proof_sha256"),
+                         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def align_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Align the tokens of a byte-level and a piece vocabulary over all documents."""
+    return (alignment.align_tokens(read_table(spark, data_dir, "documents"), vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"),
+                                   scratch_path(spark, "aligned"), digests=True)
+            .select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256")))
