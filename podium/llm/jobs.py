@@ -12,7 +12,7 @@ import string
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.llm import alignment, byte_bpe, graph, language, lexicon_prints, merkle, packing, repeats, simhash, token_files, toxicity, warc
+from podium.llm import alignment, byte_bpe, graph, language, lexicon_prints, merkle, packing, personal, repeats, simhash, token_files, toxicity, warc
 from podium.llm.sampling import held_out
 from podium.session import scratch_path
 from podium.sources.raw import read_table
@@ -110,3 +110,12 @@ def align_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
     return (alignment.align_tokens(read_table(spark, data_dir, "documents"), vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"),
                                    scratch_path(spark, "aligned"), digests=True)
             .select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256")))
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find e-mail and IP addresses, card and phone numbers in all documents."""
+    found = personal.find_personal_data(read_table(spark, data_dir, "documents"), scratch_path(spark, "personal"))
+    listed = {name: F.array_join(F.transform(name, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",") for name in ("base", "spans")}
+    counts = [F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+              for kind in personal.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed["base"], 256).alias("base_sha256"), listed["spans"].alias("spans"))
