@@ -9,8 +9,8 @@ start reaches it.
 Neither vocabulary joins a word with the space after it, so a text's tokens
 and groups are those of its words, one after another.  A word is aligned once
 in each block of texts.  How often two ids are linked in the whole corpus comes
-from word counts: each block reports the links of its distinct words, and gets
-back what it needs to know about them.
+from the blocks: each reports how often it has each link, and gets back the
+corpus's counts of just those.
 """
 
 from __future__ import annotations
@@ -34,6 +34,7 @@ from podium.llm.arrays import bounds_of, ragged_take, split_words, text_slices
 CUT = "\x00"
 # A space after anything but white space starts a word.
 WORD_START = r"([^\s\p{Z}\x{0B}\x{1C}-\x{1F}\x{85}]) "
+BLOCK_BYTES = 4 << 20
 NUMBERS = ("n_a", "n_b", "n_groups", "n_links")
 
 
@@ -161,11 +162,15 @@ def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def _tokenise(docs: DataFrame, path_a: str, path_b: str, digests: bool) -> DataFrame:
-    """A row per text with its numbers, its groups and the codes of its words in its block; the links of a block's words are spread over its rows."""
+    """A row per text with its numbers, its groups and the codes of its words, which hold within its block of texts.
+
+    The rows of a block share out the links it has, each with a code and the
+    times it occurs.  The first row also lists the links of every word, by code.
+    """
 
     def run(batches):
         found, part = aligner(path_a, path_b), TaskContext.get().partitionId()
-        for k, rows in enumerate(text_slices(batches)):
+        for k, rows in enumerate(text_slices(batches, most_bytes=BLOCK_BYTES)):
             codes, distinct, bounds = found.split(rows["text"])
             exact, numbers, written, links = found.align_words(distinct)
             whole = (_sums(~exact[codes], bounds) == 0) & (pc.fill_null(pc.binary_length(rows["text"]), 0).to_numpy(zero_copy_only=False) > 0)
@@ -173,20 +178,23 @@ def _tokenise(docs: DataFrame, path_a: str, path_b: str, digests: bool) -> DataF
             texts = np.array([*written, None], object)[codes].tolist()
             groups = [b"".join(texts[a:b])[:-1] if ok else b"" for ok, a, b in zip(whole.tolist(), bounds[:-1].tolist(), bounds[1:].tolist())]
             groups = [hashlib.sha256(g).hexdigest() if digests and g else g.decode() for g in groups]
-            counted = np.repeat(whole, np.diff(bounds))
-            word, times = np.repeat(np.arange(len(distinct)), numbers[:, -1]), np.bincount(codes[counted], minlength=len(distinct))
-            word, links = word[times[word] > 0], links[times[word] > 0]
-            listed = pa.StructArray.from_arrays([pa.array(word.astype(np.int32)), pa.array(links), pa.array(times[word])],
-                                                names=["word", "link", "times"])
-            words = pa.ListArray.from_arrays(pa.array(bounds_of(np.where(whole, np.diff(bounds), 0)).astype(np.int32)), pa.array(codes[counted].astype(np.int32)))
-            links = pa.ListArray.from_arrays(pa.array((np.arange(rows.num_rows + 1) * len(links) // rows.num_rows).astype(np.int32)), listed)
+            times = np.bincount(codes[np.repeat(whole, np.diff(bounds))], minlength=len(distinct))
+            different, link = np.unique(links, return_inverse=True)
+            of_link = np.bincount(link, weights=np.repeat(times, numbers[:, -1]), minlength=len(different)).astype(np.int64)
+            counted = pa.StructArray.from_arrays([pa.array(np.arange(len(different), dtype=np.int32)), pa.array(different), pa.array(of_link)],
+                                                 names=["code", "link", "times"])
+            share = np.arange(rows.num_rows + 1) * len(different) // rows.num_rows
+            words = [codes[a:b].astype(np.int32).tobytes() if ok else b"" for ok, a, b in zip(whole.tolist(), bounds[:-1].tolist(), bounds[1:].tolist())]
+            first = [None] * (rows.num_rows - 1)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([part << 32 | k] * rows.num_rows), rows["id"], *map(pa.array, columns), pa.array(groups, pa.string()), words, links],
-                names=["block", "id", *NUMBERS, "groups", "words", "links"])
+                [pa.array([part << 32 | k] * rows.num_rows), rows["id"], *map(pa.array, columns), pa.array(groups, pa.string()), pa.array(words, pa.binary()),
+                 pa.array([numbers[:, -1].astype(np.int32).tobytes(), *first], pa.binary()), pa.array([link.astype(np.int32).tobytes(), *first], pa.binary()),
+                 pa.ListArray.from_arrays(pa.array(share.astype(np.int32)), counted)],
+                names=["block", "id", *NUMBERS, "groups", "words", "links_per_word", "links_of_words", "links"])
 
     given = docs.select("id", F.col("text").cast("string").alias("text"))
     return given.mapInArrow(run, f"block long, id {given.schema['id'].dataType.simpleString()}, " + ", ".join(f"{n} long" for n in NUMBERS)
-                            + ", groups string, words array<int>, links array<struct<word:int,link:long,times:long>>")
+                            + ", groups string, words binary, links_per_word binary, links_of_words binary, links array<struct<code:int,link:long,times:long>>")
 
 
 def align_tokens(docs: DataFrame, path_a: str, path_b: str, staged_as: str, id_col: str = "doc_id", text_col: str = "text",
@@ -203,27 +211,26 @@ def align_tokens(docs: DataFrame, path_a: str, path_b: str, staged_as: str, id_c
     result to be read from.
     """
     spark = docs.sparkSession
-    _tokenise(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), path_a, path_b, digests).write.parquet(staged_as)
-    links = spark.read.parquet(staged_as).where(F.size("links") > 0).select("block", F.inline("links"))
+    _tokenise(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), path_a, path_b, digests) \
+        .write.option("compression", "zstd").parquet(staged_as)
+    links = spark.read.parquet(staged_as).select("block", F.inline("links"))
     id_b = F.col("link").bitwiseAND(0xFFFFFFFF)
     counts = links.groupBy("link").agg(F.sum("times").alias("many"))
     # At most a row per id of vocabulary B.
     highest = counts.groupBy(id_b.alias("b")).agg(F.max("many").alias("most"))
     judged = counts.join(F.broadcast(highest), id_b == F.col("b")).select("link", "many", (F.col("many") == F.col("most")).cast("long").alias("best"))
-    of_words = links.join(judged, "link").groupBy("block", "word").agg(F.sum("best").alias("n_best"), F.sum("many").alias("count_sum"))
-
-    def add_up(rows: pa.Table, words: pa.Table) -> pa.Table:
-        rows = rows.combine_chunks()
-        codes = rows["words"].combine_chunks()
-        bounds, flat = bounds_of(pc.list_value_length(codes)), codes.flatten().to_numpy(zero_copy_only=False)
-        for name in ("n_best", "count_sum"):
-            of_word = np.zeros(int(flat.max(initial=0)) + 1, np.int64)
-            of_word[words["word"].to_numpy()] = words[name].to_numpy()
-            rows = rows.append_column(name, pa.array(_sums(of_word[flat], bounds)))
-        return rows.drop_columns(["block", "words"])
+    of_blocks = links.join(judged, "link").select("block", "code", "best", "many")
+
+    def add_up(rows: pa.Table, links: pa.Table) -> pa.Table:
+        lists = [np.frombuffer(rows[name].drop_null()[0].as_buffer(), np.int32) for name in ("links_per_word", "links_of_words")]
+        words = rows["words"].combine_chunks()
+        bounds = bounds_of(pc.binary_length(words).to_numpy() // 4)
+        codes, order = np.frombuffer(b"".join(words.to_pylist()), np.int32), np.argsort(links["code"].to_numpy())
+        found = [_sums(_sums(links[name].to_numpy()[order][lists[1]], bounds_of(lists[0]))[codes], bounds) for name in ("best", "many")]
+        return rows.select(["id", *NUMBERS, "groups"]).append_column("n_best", pa.array(found[0])).append_column("count_sum", pa.array(found[1]))
 
     rows = spark.read.parquet(staged_as).drop("links")
     kind = rows.schema["id"].dataType.simpleString()
-    return (rows.groupBy("block").cogroup(of_words.groupBy("block"))
+    return (rows.groupBy("block").cogroup(of_blocks.groupBy("block"))
             .applyInArrow(add_up, f"id {kind}, " + ", ".join(f"{n} long" for n in NUMBERS) + ", groups string, n_best long, count_sum long")
             .withColumnRenamed("id", id_col))
