@@ -7,6 +7,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 BATCH_BYTES = 8 << 20
 
@@ -29,6 +31,23 @@ def text_slices(batches, column: str = "text", most_bytes: int = BATCH_BYTES) ->
             at = stop
 
 
+def mark_rows(texts: Column, judge) -> Column:
+    """True for the texts that ``judge()`` keeps; it makes a function from an array of texts to their marks.
+
+    Only the texts go to Python and back comes a mark for each, so a filter
+    leaves all other columns where they are.
+    """
+
+    @F.arrow_udf("boolean")
+    def marked(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        keeps = judge()
+        for array in arrays:
+            slices = text_slices([pa.RecordBatch.from_arrays([array], names=["text"])])
+            yield pa.concat_arrays([pa.array([], pa.bool_()), *(pa.array(keeps(rows["text"]), pa.bool_()) for rows in slices)])
+
+    return marked(texts.cast("string"))
+
+
 def ragged_take(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Positions start, start+1, ... of each (start, length), one after another."""
     ends = np.cumsum(lengths)

@@ -26,6 +26,13 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").load(path).select("path", "content")
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to shared storage and read it from there: what a checkpoint does, but compressed and column by column."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @contextmanager
 def staged(df: DataFrame, name: str):
     """Write ``df`` once to shared storage and yield it reread; the files go when the block ends."""

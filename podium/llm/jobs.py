@@ -62,7 +62,7 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all documents with a model learned from the labelled ones that aren't held out."""
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels").select("doc_id", "toxic")
-    weights = toxicity.fit(docs.select("doc_id", "text").where(~held_out("doc_id")).join(labels, "doc_id"))
+    weights = toxicity.fit(docs.where(~held_out("doc_id")), labels)
     return toxicity.score(docs, weights).select(
         F.col("id").alias("doc_id"), held_out("id").alias("held_out"), "score",
         (F.col("score") >= 0.7).cast("int").alias("predicted"), "toxic_sentences")

@@ -14,7 +14,7 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from podium.llm.arrays import text_slices
+from podium.llm.arrays import mark_rows, text_slices
 from podium.llm.sampling import sample_per_label
 
 UNKNOWN = "und"
@@ -105,10 +105,13 @@ def keep_known(docs: DataFrame, dictionaries: dict[str, bytes], text_col: str =
     the same word over and over, has no margin to speak of and stays.
     """
 
-    def run(batches):
+    def judge():
         classify = Classifier(dictionaries)
-        for rows in text_slices(batches, text_col):
-            _, scores, sizes = classify(rows[text_col])
-            yield rows.filter(pa.array([n > 0 and (s >= least_score or n < SHORT) for s, n in zip(scores, sizes)], pa.bool_()))
 
-    return docs.mapInArrow(run, docs.schema)
+        def keeps(texts):
+            _, scores, sizes = classify(texts)
+            return [n > 0 and (s >= least_score or n < SHORT) for s, n in zip(scores, sizes)]
+
+        return keeps
+
+    return docs.where(mark_rows(F.col(text_col), judge))

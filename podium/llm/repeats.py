@@ -21,10 +21,13 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
-from podium.llm.arrays import bounds_of, ragged_take, text_slices
+from podium.llm.arrays import BATCH_BYTES, bounds_of, ragged_take, text_slices
+from podium.llm.files import stored
 
 SEED_WORDS = 8
 BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
@@ -108,8 +111,32 @@ def same_row(one: str, other: str):
     return F.col(f"{one}.id").eqNullSafe(F.col(f"{other}.id")) & (F.col(f"{one}.row") == F.col(f"{other}.row"))
 
 
-def find_repeats(given: DataFrame, span: int) -> DataFrame:
-    """Runs of repeated windows (first, last) of every row that has any; ``given`` has columns id, row and text."""
+def packed_texts(given: DataFrame) -> DataFrame:
+    """``given`` with the column ``text`` as Zstandard frames in ``packed``, half of what a shuffle would write."""
+    others = [c for c in given.columns if c != "text"]
+
+    def pack(batches):
+        compress = zstandard.ZstdCompressor(level=1).compress
+        for rows in text_slices(batches):
+            frames = [compress(t) for t in pc.cast(rows["text"], pa.binary()).to_pylist()]
+            yield pa.RecordBatch.from_arrays([*(rows[c] for c in others), pa.array(frames, pa.binary())], names=[*others, "packed"])
+
+    return given.mapInArrow(pack, StructType([*(given.schema[c] for c in others), StructField("packed", BinaryType())]))
+
+
+def unpacked(batches):
+    """Slices of the batches, each with about as much text as ``text_slices`` gives, with ``text`` in place of ``packed``."""
+    restore = zstandard.ZstdDecompressor().decompress
+    for rows in text_slices(batches, "packed", BATCH_BYTES // 3):
+        texts = pa.array([restore(frame) for frame in rows["packed"].to_pylist()], pa.binary()).cast(pa.string())
+        yield rows.drop_columns(["packed"]).append_column("text", texts)
+
+
+def find_repeats(given: DataFrame, packed: DataFrame, span: int) -> DataFrame:
+    """Runs of repeated windows (first, last) of every row that has any.
+
+    ``given`` has columns id, row and text; ``packed`` has the text packed, for the way through a shuffle.
+    """
     kind = given.schema["id"].dataType.simpleString()
     place = ["id", "row"]
 
@@ -123,17 +150,18 @@ def find_repeats(given: DataFrame, span: int) -> DataFrame:
 
     found = given.mapInArrow(runs, f"id {kind}, row long, first int, last int, anchor long, run long")
     again = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    seeded = found.join(again, "anchor", "left_semi").checkpoint()
+    seeded = found.join(again, "anchor", "left_semi")
+    seeded = stored(seeded, "anchors")
 
     per_run = seeded.groupBy("anchor", "run").agg(F.count("*").alias("copies"), F.min(F.struct("row", "first")).alias("one"))
     per_anchor = per_run.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor", F.lit(True).alias("differs"))
     judged = (seeded.join(per_run.join(per_anchor, "anchor", "left"), ["anchor", "run"])
               .select(*place, "first", "last", (F.col("copies") > 1).alias("whole"),
                       (F.col("differs") & (F.col("one") == F.struct("row", "first"))).alias("compare")))
-    judged = judged.where("whole or compare").checkpoint()
+    judged = stored(judged.where("whole or compare"), "runs")
 
     def windows(batches):
-        for rows in text_slices(batches):
+        for rows in unpacked(batches):
             words, bounds = word_hashes(rows["text"])
             parts = rows["runs"]
             many = pc.list_value_length(parts).to_numpy(zero_copy_only=False).astype(np.int64)
@@ -147,9 +175,10 @@ def find_repeats(given: DataFrame, span: int) -> DataFrame:
 
     to_compare = judged.where("compare").groupBy(*place).agg(F.collect_set(F.struct("first", "last")).alias("runs"))
     # Equal rows each send their windows, which are repeats of each other.
-    single = (given.alias("a").join(to_compare.alias("b"), same_row("a", "b"))
-              .select("a.id", "a.row", "text", "runs")
-              .mapInArrow(windows, f"id {kind}, row long, start int, one long, two long").checkpoint())
+    single = (packed.alias("a").join(to_compare.alias("b"), same_row("a", "b"))
+              .select("a.id", "a.row", "packed", "runs")
+              .mapInArrow(windows, f"id {kind}, row long, start int, one long, two long"))
+    single = stored(single, "windows")
     twice = single.groupBy("one", "two").agg(F.count("*").alias("n")).where("n > 1").drop("n")
     repeated = (judged.where("whole").select(*place, "first", "last")
                 .union(single.join(twice, ["one", "two"], "left_semi").select(*place, "start", "start")))
@@ -161,14 +190,15 @@ def strip_repeats(docs: DataFrame, span: int = 35, id_col: str = "doc_id", text_
 
     Words are separated by ASCII white space; null texts have none and become
     empty.  Rows sharing an ID are judged one by one, and equal rows are repeats
-    of each other.  An empty table gives no rows.
+    of each other.  The two counts take the place of columns that have their
+    names.  An empty table gives no rows.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     given = docs.select(F.col(id_col).alias("id"), F.xxhash64(F.col(id_col), text).alias("row"), text.alias("text"),
                         F.struct(*[c for c in docs.columns if c != text_col]).alias("others"))
 
     def strip(batches):
-        for rows in text_slices(batches):
+        for rows in unpacked(batches):
             many, removed, kept = [], [], []
             for text, runs in zip(rows["text"], rows["runs"]):
                 words = text.as_buffer().to_pybytes().split()
@@ -185,8 +215,8 @@ def strip_repeats(docs: DataFrame, span: int = 35, id_col: str = "doc_id", text_
             yield pa.RecordBatch.from_arrays([rows["others"], pa.array(kept, pa.string()), pa.array(many, pa.int64()), pa.array(removed, pa.int64())],
                                              names=["others", "text", "n_words", "n_removed"])
 
-    marks = find_repeats(given.select("id", "row", "text"), span)
-    out = (given.alias("a").join(marks.alias("b"), same_row("a", "b"), "left").select("others", "text", "runs")
+    marks = find_repeats(given.select("id", "row", "text"), packed_texts(given.select("id", "row", "text")), span)
+    out = (packed_texts(given).alias("a").join(marks.alias("b"), same_row("a", "b"), "left").select("others", "packed", "runs")
            .mapInArrow(strip, f"others {given.schema['others'].dataType.simpleString()}, text string, n_words long, n_removed long"))
-    columns = [F.col("text").alias(c) if c == text_col else F.col("others").getField(c).alias(c) for c in docs.columns]
+    columns = [F.col("text").alias(c) if c == text_col else F.col("others").getField(c).alias(c) for c in docs.columns if c not in ("n_words", "n_removed")]
     return out.select(*columns, "n_words", "n_removed")

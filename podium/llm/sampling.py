@@ -11,16 +11,20 @@ def held_out(id_col: str) -> F.Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
-def sample_per_label(labelled: DataFrame, label_col: str, most: int) -> DataFrame:
+def sample_per_label(docs: DataFrame, label_col: str, most: int, labels: DataFrame | None = None, id_col: str = "doc_id") -> DataFrame:
     """At most ``most`` distinct texts of each label, drawn evenly by a hash of the text; the same texts every time.
 
-    Copies of a text count once, so a text that occurs often takes one place;
-    null and empty texts take none.  Labels with very many texts are thinned by
-    the hash before hashes are ordered, so the ordering sees a few times
-    ``most`` hashes of each label at any size.
+    Gives ``label_col`` and ``text``.  The label is a column of the documents,
+    or of ``labels``, which shares ``id_col`` with them.  Copies of a text count
+    once, so a text that occurs often takes one place; null and empty texts take
+    none.  Only IDs, labels and text hashes are joined; the drawn texts are then
+    fetched by their hashes.  Labels with very many texts are thinned by the
+    hash before hashes are ordered, so the ordering sees a few times ``most``
+    hashes of each label at any size.
     """
-    some = labelled.where(F.col(label_col).isNotNull() & (F.length("text") > 0)).withColumn("text_hash", F.xxhash64("text"))
-    texts = some.select(F.col(label_col).alias("of_label"), F.col("text_hash").alias("of_hash")).distinct()
+    written = docs.where(F.length("text") > 0).withColumn("text_hash", F.xxhash64("text"))
+    labelled = written if labels is None else written.select(id_col, "text_hash").join(labels.select(id_col, label_col), id_col)
+    texts = labelled.where(F.col(label_col).isNotNull()).select(F.col(label_col).alias("of_label"), F.col("text_hash").alias("of_hash")).distinct()
     # A row per label, and a model's labels are few: each takes a part of the model.
     sizes = texts.groupBy(F.col("of_label").alias("sized")).agg(F.count("*").alias("label_texts"))
     draw = F.pmod("of_hash", F.lit(1 << 40))
@@ -28,5 +32,5 @@ def sample_per_label(labelled: DataFrame, label_col: str, most: int) -> DataFram
                .where(draw.cast("double") * F.col("label_texts") <= F.lit(4.0 * most * (1 << 40))))
     order = Window.partitionBy("of_label").orderBy(F.xxhash64("of_hash", F.lit(1)), "of_hash")
     drawn = thinned.withColumn("draw", F.row_number().over(order)).where(F.col("draw") <= most).select("of_label", "of_hash")
-    return (some.join(F.broadcast(drawn), (F.col(label_col) == F.col("of_label")) & (F.col("text_hash") == F.col("of_hash")))
-            .dropDuplicates([label_col, "text_hash"]).select(*labelled.columns))
+    return (written.select("text", "text_hash").join(F.broadcast(drawn), F.col("text_hash") == F.col("of_hash"))
+            .dropDuplicates(["of_label", "of_hash"]).select(F.col("of_label").alias(label_col), "text"))

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from podium.llm.arrays import bounds_of, ragged_take, split_words, text_slices
+from podium.llm.arrays import bounds_of, mark_rows, ragged_take, split_words, text_slices
 from podium.llm.sampling import sample_per_label
 
 STEM = 4
@@ -103,14 +103,15 @@ def _suspects(texts: list[str], labels: np.ndarray) -> dict[str, float]:
     return {listed[k]: float(odds[k]) for k in found.tolist()}
 
 
-def fit(labelled: DataFrame, label_col: str = "toxic", texts: int = TEXTS_PER_LABEL) -> dict[str, float]:
+def fit(docs: DataFrame, labels: DataFrame | None = None, label_col: str = "toxic", id_col: str = "doc_id",
+        texts: int = TEXTS_PER_LABEL) -> dict[str, float]:
     """Weights by feature, with the sentences' common weight under the empty string.
 
-    Learned from at most ``texts`` sampled texts of each label; without texts
+    The label is a column of the documents, or of ``labels``, which shares ``id_col``.  Learned from at most ``texts`` sampled texts of each label; without texts
     of both labels there are no weights, and all scores are 0.
     """
-    rows = sample_per_label(labelled.select(F.col(label_col).alias("label"), "text"), "label", texts).collect()
-    labels, sample = np.array([r.label == 1 for r in rows], bool), [r.text for r in rows]
+    rows = sample_per_label(docs, label_col, texts, labels, id_col).collect()
+    labels, sample = np.array([r[label_col] == 1 for r in rows], bool), [r.text for r in rows]
     del rows
     if labels.all() or not labels.any():
         return {}
@@ -181,9 +182,8 @@ def score(docs: DataFrame, weights: dict[str, float], id_col: str = "doc_id", te
 def keep_clean(docs: DataFrame, weights: dict[str, float], toxic_from: float, text_col: str = "text") -> DataFrame:
     """The rows that score below ``toxic_from``, with all their columns."""
 
-    def run(batches):
+    def judge():
         scorer = Scorer(weights)
-        for rows in text_slices(batches, text_col):
-            yield rows.filter(pa.array(scorer(rows[text_col])[0] < toxic_from))
+        return lambda texts: scorer(texts)[0] < toxic_from
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.where(mark_rows(F.col(text_col), judge))

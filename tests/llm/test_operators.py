@@ -139,7 +139,7 @@ def test_repeated_windows_go_and_nothing_else(spark):
             words = (text or "").split()
             gone = {k for j in range(len(words) - span + 1) if seen[tuple(words[j:j + span])] > 1 for k in range(j, j + span)}
             expected[(i, " ".join(w for k, w in enumerate(words) if k not in gone), other, len(words), len(gone))] += 1
-        docs = spark.createDataFrame(rows, "doc_id long, text string, row int")
+        docs = spark.createDataFrame(rows, "doc_id long, text string, row int").withColumn("n_words", F.lit("replaced"))
         assert collections.Counter(map(tuple, repeats.strip_repeats(docs, span).collect())) == expected
 
 
@@ -305,3 +305,12 @@ def test_empty_tables_give_no_rows(spark, tmp_path):
 def test_held_out_rows_follow_the_id(spark):
     rows = spark.range(50).select("id", held_out("id").alias("out")).collect()
     assert [r.out for r in rows] == [zlib.crc32(str(r.id).encode()) % 3 == 1 for r in rows]
+
+
+def test_toxic_documents_go_and_clean_ones_stay(spark):
+    docs, labels = (spark.read.parquet(f"{data_dir('sf0.1')}/{name}.parquet") for name in ("documents", "labels"))
+    kept = toxicity.keep_clean(docs, toxicity.fit(docs.where(~held_out("doc_id")), labels), 0.7)
+    assert kept.columns == docs.columns
+    left = docs.where(held_out("doc_id")).join(labels, "doc_id").join(kept.select("doc_id", F.lit(1).alias("kept")), "doc_id", "left")
+    counts = {(r.toxic, r.kept): r["count"] for r in left.groupBy("toxic", "kept").count().collect()}
+    assert counts[0, 1] >= 0.99 * (counts[0, 1] + counts.get((0, None), 0)) and counts[1, None] >= 0.8 * (counts[1, None] + counts.get((1, 1), 0))
