@@ -20,9 +20,7 @@ TOXIC_FROM = 0.7
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that score as toxic, by a model learned from the labelled ones."""
-    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
-    weights = toxicity.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
-    return toxicity.keep_clean(docs, weights, TOXIC_FROM)
+    return toxicity.keep_clean(docs, toxicity.fit(docs, read_table(spark, data_dir, "labels")), TOXIC_FROM)
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
