@@ -62,11 +62,13 @@ class LandingQuarantine:
     of every otherwise acceptable object (no bodies are kept); an object is
     redelivered when an object of its folder with the same digest came
     earlier by (modified_at, path), which is decided over the digest log, so
-    it holds whatever order the objects arrived in.
+    it holds whatever order the objects arrived in.  Each run ends by writing
+    the redelivered objects so far to the side table ``redelivered``.
     """
 
     def __init__(self, root: str):
         self.rejected = BatchLog(f"{root}/rejected", "PATH string, REASON string, MODIFIED_AT timestamp")
+        self.redelivered = BatchLog(f"{root}/redelivered", self.rejected.schema)
         self.digests = BatchLog(f"{root}/digests", "path string, folder string, modified_at timestamp, "
                                                    "size_bytes bigint, digest string")
 
@@ -81,15 +83,24 @@ class LandingQuarantine:
 
     def run(self, landing: DataFrame, checkpoint: str) -> None:
         run_to_end(landing.writeStream.foreachBatch(reuse_batch(self.process)), checkpoint)
+        spark = landing.sparkSession
+        last = self.digests.last_batch(spark, before=1 << 62)
+        if last is not None:
+            self.redelivered.write(self._find_redelivered(spark), last)
 
-    def result(self, spark: SparkSession) -> DataFrame:
+    def _find_redelivered(self, spark: SparkSession) -> DataFrame:
         objects = self.digests.read(spark).drop("batch_id").distinct()
         first = objects.groupBy("folder", "digest", "size_bytes").agg(
             F.min(F.struct("modified_at", "path")).alias("first"))
-        redelivered = (objects.join(first, ["folder", "digest", "size_bytes"])
-                       .where(F.col("path") != F.col("first.path"))
-                       .select(F.col("path").alias("PATH"), F.lit("redelivered").alias("REASON"),
-                               F.col("modified_at").alias("MODIFIED_AT")))
+        return (objects.join(first, ["folder", "digest", "size_bytes"])
+                .where(F.col("path") != F.col("first.path"))
+                .select(F.col("path").alias("PATH"), F.lit("redelivered").alias("REASON"),
+                        F.col("modified_at").alias("MODIFIED_AT")))
+
+    def result(self, spark: SparkSession) -> DataFrame:
+        """Both side tables; each version of the redelivered objects replaces the one before."""
+        redelivered = self.redelivered.read(spark)
+        redelivered = redelivered.where(F.col("batch_id") == F.lit(self.redelivered.last_batch(spark, before=1 << 62))).drop("batch_id")
         rejected = self.rejected.read(spark).drop("batch_id").distinct()
         return rejected.unionByName(redelivered)
 
@@ -115,7 +126,7 @@ class FirstSeenAthletes:
     def run(self, landing: DataFrame, checkpoint: str) -> None:
         objects = (landing.where(eligible(DROP_PREFIX, ENTRY_FOLDERS))
                    .select("path", folder_of().alias("folder"), "modified_at", "body"))
-        records = csvtext.parsed_records(objects)
+        records = csvtext.fail_on_long_records(csvtext.parsed_records(objects))
         ids = records.select(row_md5(*[self._value(c) for c in ("Name", "Sex", "NOC", "Team")]).alias("ATHLETEID"),
                              "modified_at", "path")
         first = ids.groupBy("ATHLETEID").agg(F.min(F.struct("modified_at", "path")).alias("f")).select(
