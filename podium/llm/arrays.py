@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BATCH_BYTES = 8 << 20
+SMALL_SLICE = 2 << 20  # for steps that need many times a text's size
 
 
 def text_slices(batches, column: str = "text", most_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
@@ -42,7 +43,7 @@ def mark_rows(texts: Column, judge) -> Column:
     def marked(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         keeps = judge()
         for array in arrays:
-            slices = text_slices([pa.RecordBatch.from_arrays([array], names=["text"])])
+            slices = text_slices([pa.RecordBatch.from_arrays([array], names=["text"])], most_bytes=SMALL_SLICE)
             yield pa.concat_arrays([pa.array([], pa.bool_()), *(pa.array(keeps(rows["text"]), pa.bool_()) for rows in slices)])
 
     return marked(texts.cast("string"))

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from podium.llm.arrays import BATCH_BYTES, bounds_of, ragged_take, text_slices
+from podium.llm.arrays import SMALL_SLICE, bounds_of, ragged_take, text_slices
 from podium.llm.files import stored
 
 SEED_WORDS = 8
@@ -125,9 +125,9 @@ def packed_texts(given: DataFrame) -> DataFrame:
 
 
 def unpacked(batches):
-    """Slices of the batches, each with about as much text as ``text_slices`` gives, with ``text`` in place of ``packed``."""
+    """Slices of the batches, each of about ``SMALL_SLICE`` of text, with ``text`` in place of ``packed``."""
     restore = zstandard.ZstdDecompressor().decompress
-    for rows in text_slices(batches, "packed", BATCH_BYTES // 3):
+    for rows in text_slices(batches, "packed", SMALL_SLICE // 3):
         texts = pa.array([restore(frame) for frame in rows["packed"].to_pylist()], pa.binary()).cast(pa.string())
         yield rows.drop_columns(["packed"]).append_column("text", texts)
 
@@ -141,7 +141,7 @@ def find_repeats(given: DataFrame, packed: DataFrame, span: int) -> DataFrame:
     place = ["id", "row"]
 
     def runs(batches):
-        for rows in text_slices(batches):
+        for rows in text_slices(batches, most_bytes=SMALL_SLICE):
             text, first, last, anchor, run = window_runs(*word_hashes(rows["text"]), span)
             yield pa.RecordBatch.from_arrays(
                 [rows["id"].take(pa.array(text)), rows["row"].take(pa.array(text)), pa.array(first.astype(np.int32)),
