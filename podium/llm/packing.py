@@ -62,6 +62,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id:
                  pa.array(length, pa.int32()), pa.array(crc, pa.int64()), pa.array([task] * len(piece), pa.int32()),
                  pa.array(number, pa.int64())],
                 names=["id", "piece", "start", "length", "ids_crc32", "task", "number"])
+        tokenizer.words.clear()  # workers stay for later steps, which need the memory
 
     given = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     kind = given.schema["id"].dataType.simpleString()
