@@ -3,7 +3,7 @@
 The lexicon holds all terms that are neither common nor rare: those whose
 inverse document frequency over the whole corpus lies in a band.  A document's terms in the lexicon are sorted and
 hashed, once for the full lexicon and once for each of several random parts of
-it, from a quarter down to a 256th.  Edited documents still agree in the parts
+it, from a 64th down to a 512th.  Edited documents still agree in the parts
 that hold none of the changed terms; the small parts serve long documents, the
 large ones short documents.
 """
@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 LEAST_IDF, MOST_IDF = 4, 9  # powers of two: terms in one of 16 down to one of 512 documents
 PARTS = 32
+LARGEST_PART, PART_SIZES = 6, 4  # powers of two: parts of a 64th, 128th, 256th and 512th of the lexicon
+SLOT_TERMS = 4
 DIGITS = 4
 NO_TERM = "-" * DIGITS
 
@@ -26,15 +28,22 @@ def terms_of(text: Column) -> Column:
 
 
 def find_lexicon(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """One row, ``lexicon``: all term hashes of the band in order, from document frequencies over all texts.
+    """One row, ``lexicon``: the term hashes of the band, from document frequencies over all texts.
 
-    A term of the band is in one of 2 ** MOST_IDF texts or more, so there are at
-    most that many times the distinct terms of an average text, at any number of texts.
+    They are dealt into slots by their remainder, so that a term is looked up
+    among the few of its slot.  A term of the band is in one of 2 ** MOST_IDF
+    texts or more, so there are at most that many times the distinct terms of
+    an average text, at any number of texts.
     """
     total = docs.count()
     frequency = docs.select(F.explode(terms_of(F.col(text_col))).alias("term")).groupBy("term").agg(F.count("*").alias("docs"))
-    band = frequency.where((F.col("docs") > 1) & (F.col("docs") >= total / 2 ** MOST_IDF) & (F.col("docs") <= total / 2 ** LEAST_IDF))
-    return band.agg(F.sort_array(F.collect_list("term")).alias("lexicon")).checkpoint()
+    band = (frequency.where((F.col("docs") > 1) & (F.col("docs") >= total / 2 ** MOST_IDF) & (F.col("docs") <= total / 2 ** LEAST_IDF))
+            .select("term").checkpoint())
+    slots = band.count() // SLOT_TERMS + 1
+    filled = band.groupBy(F.pmod("term", F.lit(slots)).alias("slot")).agg(F.collect_list("term").alias("terms"))
+    every = docs.sparkSession.range(slots).withColumnRenamed("id", "slot").join(filled, "slot", "left")
+    in_order = F.sort_array(F.collect_list(F.struct("slot", F.coalesce("terms", F.array().cast("array<bigint>")).alias("terms"))))
+    return every.agg(F.transform(in_order, lambda s: s["terms"]).alias("lexicon")).checkpoint()
 
 
 def with_fingerprint(docs: DataFrame, lexicon: DataFrame, text_col: str, name: str) -> DataFrame:
@@ -46,7 +55,7 @@ def with_fingerprint(docs: DataFrame, lexicon: DataFrame, text_col: str, name: s
         return F.lower(F.substring(F.lpad(F.hex(F.xxhash64(terms)), 16, "0"), 17 - DIGITS, DIGITS))
 
     def part(terms: Column, k: int) -> Column:
-        one_in = 4 ** (1 + (k - 1) * 4 // (PARTS - 1))
+        one_in = 2 ** (LARGEST_PART + (k - 1) * PART_SIZES // (PARTS - 1))
         return F.filter(terms, lambda t: F.xxhash64(t, F.lit(k)).bitwiseAND(F.lit(one_in - 1)) == 0)
 
     def prints(terms: Column) -> Column:
@@ -54,9 +63,11 @@ def with_fingerprint(docs: DataFrame, lexicon: DataFrame, text_col: str, name: s
                             lambda some: F.when(F.size(some) == 0, NO_TERM).otherwise(digits(some)))
         return F.concat(digits(terms), F.array_join(parts, ""))
 
-    # The lexicon comes first, so that the set to look terms up in is the text's own, and the terms found are in order.
-    found = (docs.crossJoin(F.broadcast(lexicon)).withColumn("every_term", terms_of(F.col(text_col)))
-             .withColumn("known_terms", F.array_intersect("lexicon", "every_term")))
+    def known(term: Column) -> Column:
+        return F.array_contains(F.get("lexicon", F.pmod(term, F.size("lexicon")).cast("int")), term)
+
+    found = (docs.withColumn("lexicon", lexicon.scalar()).withColumn("every_term", terms_of(F.col(text_col)))
+             .withColumn("known_terms", F.sort_array(F.filter("every_term", known))))
     return found.select(*docs.columns, F.when(F.size("known_terms") > 0, prints(F.col("known_terms")))
                         .otherwise(F.repeat(digits(F.sort_array("every_term")), PARTS)).alias(name))
 

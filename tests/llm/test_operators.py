@@ -1,10 +1,11 @@
 """Every text operator against a plain version, an exact round trip or held-out accuracy, odd rows included."""
 
-import collections
 import hashlib
 import os
 import random
+import re
 import zlib
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -47,13 +48,13 @@ def crc(ids):
 @pytest.mark.parametrize("table", ["documents", "odd"])
 def test_packing_places_every_token_once(table, request):
     docs, encode = request.getfixturevalue(table), tokenizer()
-    expected = collections.Counter()
+    expected = Counter()
     for row in docs.collect():
         ids = encode(row.text) + [1]
         expected.update((row.doc_id, k // 4096, k, crc(ids[k:k + 4096])) for k in range(0, len(ids), 4096))
     rows = packing.pack(docs, jobs.vocabulary("word_bpe_49k.json")).collect()
-    assert collections.Counter((r.doc_id, r.piece, r.start, r.ids_crc32) for r in rows) == expected
-    sequences = collections.defaultdict(list)
+    assert Counter((r.doc_id, r.piece, r.start, r.ids_crc32) for r in rows) == expected
+    sequences = defaultdict(list)
     for r in rows:
         sequences[r.sequence_id].append((r.offset, r.length))
     for pieces in sequences.values():
@@ -69,8 +70,8 @@ def test_plans_of_random_lengths_lose_nothing():
     for seed in range(100):
         rng = random.Random(seed)
         capacity = rng.choice([5, 10, 64, 500])
-        counts = collections.Counter(rng.randint(1, capacity) for _ in range(rng.randint(0, 60)))
-        used, placed = collections.Counter(), collections.Counter()
+        counts = Counter(rng.randint(1, capacity) for _ in range(rng.randint(0, 60)))
+        used, placed = Counter(), Counter()
         for length, low, high, first, each, _ in packing.plan_sequences(counts, capacity):
             placed[length] += high - low
             for k in range(high - low):
@@ -84,7 +85,7 @@ def test_token_files_round_trip_in_order(spark, table, tmp_path, request):
     token_files.write_token_files(docs, str(tmp_path / "t"), jobs.vocabulary("word_bpe_49k.json"), end_id=2)
     rows = token_files.number_documents(token_files.read_token_files(spark, str(tmp_path / "t"))).orderBy("start").collect()
     assert [r.doc_id for r in rows] == sorted((r.doc_id for r in docs.collect()), key=lambda i: (i is not None, i or 0))
-    assert collections.Counter((r.doc_id, r.ids_crc32) for r in rows) == collections.Counter((r.doc_id, crc(encode(r.text) + [2])) for r in docs.collect())
+    assert Counter((r.doc_id, r.ids_crc32) for r in rows) == Counter((r.doc_id, crc(encode(r.text) + [2])) for r in docs.collect())
     at = 0
     for r in rows:
         assert r.start == at
@@ -114,12 +115,12 @@ def test_codes_name_every_id_in_use(used):
 def test_byte_pairs_equal_the_reference_encoder(table, request):
     docs, path = request.getfixturevalue(table), jobs.vocabulary("byte_bpe_multi_50k.tiktoken")
     plain = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT, mergeable_ranks=byte_bpe.byte_encoder(path).replay.ranks, special_tokens={})
-    expected = collections.Counter()
+    expected = Counter()
     for r in docs.collect():
         ids = plain.encode_ordinary(r.text or "")
         expected[(r.doc_id, len(ids), ",".join(map(str, ids)), (r.text or "").encode())] += 1
     got = byte_bpe.encode_and_decode(docs, path).collect()
-    assert collections.Counter((r.doc_id, r.n_tokens, r.ids, bytes(r.decoded)) for r in got) == expected
+    assert Counter((r.doc_id, r.n_tokens, r.ids, bytes(r.decoded)) for r in got) == expected
 
 
 def test_repeated_windows_go_and_nothing_else(spark):
@@ -133,14 +134,14 @@ def test_repeated_windows_go_and_nothing_else(spark):
             words += rng.choice(passages)[at:at + rng.randint(1, 30)] + [rng.choice("abcdefgh") for _ in range(rng.randint(0, 8))]
         rows.append((rng.choice([i, i, None, 7]), rng.choice([" ", "\n", "\t "]).join(words) or rng.choice([None, "", " "]), i))
     for span in (12, 35):
-        seen = collections.Counter(tuple(w[j:j + span]) for _, t, _ in rows for w in [(t or "").split()] for j in range(len(w) - span + 1))
-        expected = collections.Counter()
+        seen = Counter(tuple(w[j:j + span]) for _, t, _ in rows for w in [(t or "").split()] for j in range(len(w) - span + 1))
+        expected = Counter()
         for i, text, other in rows:
             words = (text or "").split()
             gone = {k for j in range(len(words) - span + 1) if seen[tuple(words[j:j + span])] > 1 for k in range(j, j + span)}
             expected[(i, " ".join(w for k, w in enumerate(words) if k not in gone), other, len(words), len(gone))] += 1
         docs = spark.createDataFrame(rows, "doc_id long, text string, row int").withColumn("n_words", F.lit("replaced"))
-        assert collections.Counter(map(tuple, repeats.strip_repeats(docs, span).collect())) == expected
+        assert Counter(map(tuple, repeats.strip_repeats(docs, span).collect())) == expected
 
 
 def test_fingerprints_and_groups_equal_all_pairs(documents, odd):
@@ -225,7 +226,7 @@ def test_samples_count_copies_once(spark):
     mixed = spark.range(5299).select(F.lit("b").alias("label"), F.concat(F.lit("mixed "), F.greatest(F.col("id") - 4999, F.lit(0))).alias("text"))
     blank = spark.range(50000).select(F.lit("b").alias("label"), F.when(F.col("id") % 2 == 0, "").alias("text"))
     rows = sample_per_label(copies.union(mixed).union(blank), "label", 200).collect()
-    found = collections.Counter(r.label for r in rows)
+    found = Counter(r.label for r in rows)
     assert found == {"a": 10, "b": 200} and len({r.text for r in rows}) == 210
 
 
@@ -246,7 +247,7 @@ def test_search_finds_most_true_neighbours(spark):
     # Made-up unusable vectors and an ID without one.
     rows += [(7000, None), (7020, [0.0] * 16), (7040, [float("nan")] * 16), (7060, [None] * 16), (None, vectors[1].tolist()), (7080, [1.0, 2.0])]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
-    got = collections.defaultdict(list)
+    got = defaultdict(list)
     for r in graph.nearest(table, F.col("vec_id") % 20 == 0).orderBy("query_id", "rank").collect():
         got[r.query_id].append(r.vec_id)
     assert set(got) == set(range(0, 6000, 20))
@@ -281,6 +282,47 @@ def test_edited_texts_stay_nearer_than_the_next(documents, odd):
     assert lexicon_prints.fingerprint_edits(odd).count() == len(ODD) + 1
 
 
+def plain_fingerprint(terms: set[str], lexicon: set[str]) -> str:
+    """The fingerprint worked out term by term; a hash of several values takes each one's hash as the next one's seed."""
+    def signed(value, seed=42):
+        return int.from_bytes(xxhash.xxh64_digest(value, seed=seed % 2**64), "big", signed=True)
+
+    def digits(found):
+        value = 42
+        for h in sorted(found):
+            value = signed(h.to_bytes(8, "little", signed=True), value)
+        return f"{value % 2**64:016x}"[-4:]
+
+    known = [signed(t.encode()) for t in terms & lexicon]
+    if not known:
+        return digits(signed(t.encode()) for t in terms) * 32
+    prints = [digits(known)]
+    for k in range(1, 32):
+        one_in = [64, 128, 256, 512][(k - 1) * 4 // 31]
+        part = [h for h in known if signed(k.to_bytes(4, "little"), signed(h.to_bytes(8, "little", signed=True))) % one_in == 0]
+        prints.append(digits(part) if part else "----")
+    return "".join(prints)
+
+
+def test_fingerprints_and_likeness_equal_a_plain_version(documents):
+    docs = sorted((r.doc_id, r.text or "") for r in documents.collect())
+    terms = {i: {w for w in re.split(r"[ \t-\r]+", text.lower()) if w} for i, text in docs}
+    texts_with = Counter(w for found in terms.values() for w in found)
+    lexicon = {w for w, n in texts_with.items() if n > 1 and len(docs) / 512 <= n <= len(docs) / 16}
+    want = {i: plain_fingerprint(found, lexicon) for i, found in terms.items()}
+    got = {r.doc_id: r for r in lexicon_prints.fingerprint_edits(documents).collect()}
+    assert {i: r.fingerprint for i, r in got.items()} == want
+
+    def likeness(one, other):
+        pairs = [(one[k:k + 4], other[k:k + 4]) for k in range(0, 128, 4)]
+        used = [a == b for a, b in pairs if (a, b) != ("----", "----")]
+        return sum(used) / max(len(used), 1)
+
+    for (i, _), (after, _) in zip(docs, docs[1:] + docs[:1]):
+        assert got[i].near_next == pytest.approx(likeness(want[i], want[after]))
+        assert got[i].near_edited == pytest.approx(likeness(want[i], got[i].edited_fingerprint))
+
+
 def test_every_term_of_the_band_tells_texts_apart(spark):
     # Made-up texts: 100 sets of 60 terms, each set twice in full and once without one term.
     blocks = [[f"t{60 * i + j}" for j in range(60)] for i in range(100)]
