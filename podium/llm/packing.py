@@ -29,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from podium.llm.arrays import text_slices
+from podium.llm.arrays import SMALL_SLICE, text_slices
 from podium.llm.tokens import with_end, word_tokenizer
 
 GROUPS = 32
@@ -44,7 +44,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id:
     def pieces(batches):
         task, tokenizer = TaskContext.get().partitionId(), word_tokenizer(tokenizer_path)
         seen = np.zeros(capacity + 1, np.int64)
-        for rows in text_slices(batches):
+        for rows in text_slices(batches, most_bytes=SMALL_SLICE):
             ids, bounds = with_end(*tokenizer.encode(rows["text"]), end_id)
             raw, docs_at, piece, start, length, crc, number = memoryview(ids).cast("B"), [], [], [], [], [], []
             for row, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())):
@@ -63,6 +63,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id:
                  pa.array(number, pa.int64())],
                 names=["id", "piece", "start", "length", "ids_crc32", "task", "number"])
         tokenizer.words.clear()  # workers stay for later steps, which need the memory
+        pa.default_memory_pool().release_unused()
 
     given = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     kind = given.schema["id"].dataType.simpleString()
