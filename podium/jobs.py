@@ -238,6 +238,19 @@ def repeat_host_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.repeat_host_cities(_curated(spark, data_dir).event_results)
 
 
+def conflicting_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.conflicting_entries(union_seasons(spark, data_dir))
+
+
+def longest_gold_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = _curated(spark, data_dir)
+    return analysis.longest_gold_streaks(c.regions, c.athletes, c.event_results)
+
+
+def medals_against_expectation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.medals_against_expectation(build_regions(spark, data_dir), read_table(spark, data_dir, "team_entries"))
+
+
 def participation_by_region_and_sex(spark: SparkSession, data_dir: str) -> DataFrame:
     c = _curated(spark, data_dir)
     return analysis.participation_by_region_and_sex(c.regions, c.athletes, c.event_results)

@@ -276,3 +276,56 @@ def repeat_host_cities(event_results: DataFrame) -> DataFrame:
     return (editions.groupBy("CITY").agg(_count().alias("games_count"), listed.alias("EDITIONS"))
             .where(F.col("games_count") >= 2)
             .orderBy(F.desc("games_count"), F.asc("CITY")))
+
+
+CONFLICT_COLUMNS = ["City", "Age", "Height", "Weight", "Medal", "Bib"]
+
+
+def conflicting_entries(union: DataFrame) -> DataFrame:
+    """Entries listed on several rows that disagree in a detail, a missing value counting as one."""
+    entry = ["Name", "Sex", "NOC", "Team", "Year", "Season", "Sport", "Event"]
+    ranges = [part for c in CONFLICT_COLUMNS for part in (F.min(c).alias(f"{c}_min"), F.max(c).alias(f"{c}_max"), F.count(c).alias(f"{c}_given"))]
+    listed = (union.where(F.col("Name").isNotNull()).groupBy(*entry)
+              .agg(_count().alias("LISTED"), F.count("Medal").alias("MEDAL_ROWS"), *ranges).where(F.col("LISTED") > 1))
+    differs = [F.when((F.col(f"{c}_min") != F.col(f"{c}_max")) | ((F.col(f"{c}_given") > 0) & (F.col(f"{c}_given") < F.col("LISTED"))), F.lit(c))
+               for c in CONFLICT_COLUMNS]
+    return (listed.withColumn("Year", F.col("Year").cast("int"))
+            .select(*entry, "LISTED", "MEDAL_ROWS", F.array_compact(F.array(*differs)).alias("CONFLICTS"))
+            .where(F.size("CONFLICTS") > 0))
+
+
+def longest_gold_streaks(regions: DataFrame, athletes: DataFrame, event_results: DataFrame) -> DataFrame:
+    """Per event, the longest runs of consecutive editions in which one region took gold, ties included.
+
+    Rows without gold only say that an edition took place, so each edition
+    keeps one of them.  Windows see one row per edition and winning region.
+    """
+    event = ["SEASON", "EVENT"]
+    held = (event_results.where(F.col("YEAR").isNotNull() & F.col("EVENT").isNotNull())
+            .select(*event, F.col("YEAR").cast("int").alias("YEAR"), F.when(F.col("MEDAL") == "Gold", F.col("ATHLETEID")).alias("ATHLETEID")).distinct())
+    winners = athlete_regions(regions, held.join(athletes.select("ATHLETEID", "NOC"), "ATHLETEID", "left")).select(*event, "YEAR", "REGION").distinct()
+    won = (winners.withColumn("edition", F.dense_rank().over(Window.partitionBy(*event).orderBy("YEAR")))
+           .where(F.col("REGION").isNotNull()))
+    # Consecutive editions keep the same distance to the region's count of golds.
+    run = F.col("edition") - F.row_number().over(Window.partitionBy(*event, "REGION").orderBy("YEAR"))
+    streaks = (won.withColumn("run", run).groupBy(*event, "REGION", "run")
+               .agg(F.min("YEAR").alias("FIRST_YEAR"), F.max("YEAR").alias("LAST_YEAR"), _count().alias("EDITIONS")))
+    return (streaks.withColumn("longest", F.max("EDITIONS").over(Window.partitionBy(*event)))
+            .where(F.col("EDITIONS") == F.col("longest")).drop("run", "longest"))
+
+
+def medals_against_expectation(regions: DataFrame, team_entries: DataFrame) -> DataFrame:
+    """Medals of each region's teams against what the average rates of their events would give.
+
+    Teams are counted per event and code before anything else, so an event that
+    many teams entered is a few hundred rows where its rate is worked out.
+    """
+    event = ["Year", "Season", "Event"]
+    teams = team_entries.groupBy("team_id").agg(*[F.min(c).alias(c) for c in ("NOC", *event, "Medal")])
+    entered = teams.groupBy(*event, "NOC").agg(_count().alias("teams"), F.count("Medal").alias("medals"))
+    of_event = Window.partitionBy(*event)
+    expected = entered.withColumn("expected", F.col("teams") * F.sum("medals").over(of_event) / F.sum("teams").over(of_event))
+    per_code = expected.groupBy("NOC").agg(*[F.sum(c).alias(c) for c in ("teams", "medals", "expected")])
+    out = athlete_regions(regions, per_code).groupBy("REGION").agg(
+        F.sum("teams").alias("TEAMS"), F.sum("medals").alias("MEDALS"), F.sum("expected").alias("EXPECTED"))
+    return out.withColumn("RATIO", F.when(F.col("EXPECTED") > 0, F.col("MEDALS") / F.col("EXPECTED")))

@@ -175,3 +175,51 @@ FROM event_results WHERE ATHLETEID IS NOT NULL
   AND ATHLETEID NOT IN (SELECT ATHLETEID FROM athletes WHERE ATHLETEID IS NOT NULL)
 GROUP BY ATHLETEID
 """)
+
+CONFLICTING_ENTRIES_SQL = with_curated("""
+, listed AS (
+  SELECT Name, Sex, NOC, Team, Year, Season, Sport, Event, COUNT(*) AS LISTED, COUNT(Medal) AS MEDAL_ROWS,
+         list_filter([
+           CASE WHEN COUNT(DISTINCT City) + MAX(CAST(City IS NULL AS INT)) > 1 THEN 'City' END,
+           CASE WHEN COUNT(DISTINCT Age) + MAX(CAST(Age IS NULL AS INT)) > 1 THEN 'Age' END,
+           CASE WHEN COUNT(DISTINCT Height) + MAX(CAST(Height IS NULL AS INT)) > 1 THEN 'Height' END,
+           CASE WHEN COUNT(DISTINCT Weight) + MAX(CAST(Weight IS NULL AS INT)) > 1 THEN 'Weight' END,
+           CASE WHEN COUNT(DISTINCT Medal) + MAX(CAST(Medal IS NULL AS INT)) > 1 THEN 'Medal' END,
+           CASE WHEN COUNT(DISTINCT Bib) + MAX(CAST(Bib IS NULL AS INT)) > 1 THEN 'Bib' END
+         ], lambda c: c IS NOT NULL) AS CONFLICTS
+  FROM u WHERE Name IS NOT NULL GROUP BY Name, Sex, NOC, Team, Year, Season, Sport, Event
+)
+SELECT * FROM listed WHERE len(CONFLICTS) > 0
+""")
+
+LONGEST_GOLD_STREAKS_SQL = with_curated("""
+, editions AS (
+  SELECT SEASON, EVENT, YEAR, LAG(YEAR) OVER (PARTITION BY SEASON, EVENT ORDER BY YEAR) AS previous
+  FROM (SELECT DISTINCT SEASON, EVENT, YEAR FROM event_results WHERE YEAR IS NOT NULL AND EVENT IS NOT NULL)
+), gold AS (
+  SELECT DISTINCT e.SEASON, e.EVENT, e.YEAR, r.REGION
+  FROM event_results e JOIN athletes a ON a.ATHLETEID = e.ATHLETEID JOIN regions r ON r.NOC = a.NOC
+  WHERE e.MEDAL = 'Gold' AND r.REGION IS NOT NULL
+), begun AS (
+  SELECT g.*, p.YEAR IS NULL AS starts
+  FROM gold g JOIN editions d ON d.SEASON IS NOT DISTINCT FROM g.SEASON AND d.EVENT = g.EVENT AND d.YEAR = g.YEAR
+  LEFT JOIN gold p ON p.SEASON IS NOT DISTINCT FROM g.SEASON AND p.EVENT = g.EVENT AND p.REGION = g.REGION AND p.YEAR = d.previous
+), counted AS (
+  SELECT *, SUM(CAST(starts AS INT)) OVER (PARTITION BY SEASON, EVENT, REGION ORDER BY YEAR) AS streak FROM begun
+)
+SELECT SEASON, EVENT, REGION, MIN(YEAR) AS FIRST_YEAR, MAX(YEAR) AS LAST_YEAR, COUNT(*) AS EDITIONS
+FROM counted GROUP BY SEASON, EVENT, REGION, streak
+QUALIFY COUNT(*) = MAX(COUNT(*)) OVER (PARTITION BY SEASON, EVENT)
+""")
+
+MEDALS_AGAINST_EXPECTATION_SQL = with_curated("""
+, teams AS (
+  SELECT MIN(NOC) AS NOC, MIN(Year) AS Year, MIN(Season) AS Season, MIN(Event) AS Event, COUNT(Medal) > 0 AS won
+  FROM team_entries GROUP BY team_id
+), rated AS (
+  SELECT *, AVG(CAST(won AS INT)) OVER (PARTITION BY Year, Season, Event) AS rate FROM teams
+)
+SELECT r.REGION, COUNT(*) AS TEAMS, COUNT(*) FILTER (WHERE won) AS MEDALS, SUM(rate) AS EXPECTED,
+       CASE WHEN SUM(rate) > 0 THEN COUNT(*) FILTER (WHERE won) / SUM(rate) END AS RATIO
+FROM rated t LEFT JOIN regions r ON r.NOC = t.NOC GROUP BY r.REGION
+""")

@@ -7,7 +7,7 @@ import pytest
 from podium.session import build_session
 
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
-RAW_TABLES = ["region_codes", "summer_entries", "winter_entries", "landing_files"]
+RAW_TABLES = ["region_codes", "summer_entries", "winter_entries", "team_entries", "landing_files"]
 
 
 @pytest.fixture(scope="session")

@@ -35,6 +35,9 @@ CASES = {
     "medal_events_by_team": analysis_sql.MEDAL_EVENTS_BY_TEAM_SQL,
     "body_metrics_by_sport": analysis_sql.BODY_METRICS_BY_SPORT_SQL,
     "repeat_host_cities": analysis_sql.REPEAT_HOST_CITIES_SQL,
+    "conflicting_entries": analysis_sql.CONFLICTING_ENTRIES_SQL,
+    "longest_gold_streaks": analysis_sql.LONGEST_GOLD_STREAKS_SQL,
+    "medals_against_expectation": analysis_sql.MEDALS_AGAINST_EXPECTATION_SQL,
     "check_primary_key": analysis_sql.CHECK_PRIMARY_KEY_SQL,
     "check_foreign_key": analysis_sql.CHECK_FOREIGN_KEY_SQL,
     "file_stems": landing_sql.FILE_STEMS_SQL,
