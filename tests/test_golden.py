@@ -28,7 +28,7 @@ def test_table_sizes(curated):
 
 
 def test_four_key_join_gives_one_row_per_entry(curated):
-    four = model.event_results_from_union(curated.union, curated.athletes, four_key=True)
+    four = model.event_results_from_union(curated.union, four_key=True)
     assert four.count() == 10
 
 

@@ -33,4 +33,5 @@ def test_results_build_shuffles_three_times(spark, capsys):
     text = plan_text(jobs.build_event_results(spark, data_dir("sf0.001")), capsys)
     exchanges = [line for line in text.splitlines() if line.strip().startswith("(") and "Exchange" in line
                  and "Broadcast" not in line]
-    assert len(exchanges) == 3
+    # Entries are dealt by identity, and so are their athlete rows; nothing else moves.
+    assert len(exchanges) == 2
