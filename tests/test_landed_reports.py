@@ -1,6 +1,7 @@
 """Reports on landed CSV objects, compared with rows worked out by hand."""
 
 import datetime as dt
+import time
 
 import pytest
 
@@ -36,6 +37,15 @@ def test_every_object_is_a_table(spark, tmp_path):
                                         (WINTER, "empty.v2", ["Name", "Bib"], 0)]
 
 
+def test_time_follows_the_records_of_an_object(spark, tmp_path):
+    records = 30_000
+    body = ",Name,Medal\n" + "".join(f"{i},Made Up {i},NA\n" for i in range(records))
+    started = time.monotonic()
+    rows = jobs.csv_folder_tables(spark, landed(spark, tmp_path, {f"{SUMMER}/big.csv": body})).collect()
+    assert [tuple(r) for r in rows] == [(SUMMER, "big", ["Name", "Medal"], records)]
+    assert time.monotonic() - started < 30
+
+
 def test_a_folder_without_objects_fails(spark, tmp_path):
     with pytest.raises(Exception):
         jobs.csv_folder_tables(spark, landed(spark, tmp_path, IGNORED)).collect()
