@@ -1,5 +1,7 @@
 """The physical plans keep the properties the jobs rely on at scale."""
 
+import pytest
+
 from podium import jobs
 from podium.plans import reports
 from tests.conftest import data_dir
@@ -35,3 +37,9 @@ def test_results_build_shuffles_three_times(spark, capsys):
                  and "Broadcast" not in line]
     # Entries are dealt by identity, and so are their athlete rows; nothing else moves.
     assert len(exchanges) == 2
+
+
+@pytest.mark.parametrize("job", [jobs.athlete_birth_years, jobs.conflicting_entries])
+def test_reports_per_person_shuffle_the_entries_once(spark, capsys, job):
+    text = plan_text(job(spark, data_dir("sf0.001")), capsys)
+    assert len([line for line in text.splitlines() if line.strip().startswith("(") and "Exchange" in line]) == 1
