@@ -1,5 +1,7 @@
 """The physical plans keep the properties the jobs rely on at scale."""
 
+import re
+
 import pytest
 
 from podium import jobs
@@ -43,3 +45,18 @@ def test_results_build_shuffles_three_times(spark, capsys):
 def test_reports_per_person_shuffle_the_entries_once(spark, capsys, job):
     text = plan_text(job(spark, data_dir("sf0.001")), capsys)
     assert len([line for line in text.splitlines() if line.strip().startswith("(") and "Exchange" in line]) == 1
+
+
+def test_names_one_letter_apart_are_shuffled_once(spark, capsys):
+    """Entries, folded names and their keys move once each; both sides of the join share the last."""
+    # Shared shuffles show in the plan only if it's final, and small tables would be broadcast.
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        text = plan_text(jobs.misspelled_athlete_names(spark, data_dir("sf0.001")), capsys)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(re.findall(r"^\(\d+\) Exchange", text, re.M)) == 3
