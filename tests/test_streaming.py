@@ -4,6 +4,7 @@ Inputs are split into several files so the streams see several micro-batches
 (one file per trigger), with the files in a shuffled order.
 """
 
+import pytest
 from pyspark.sql import functions as F
 
 from podium import jobs
@@ -52,6 +53,12 @@ def test_medal_standings_match_batch_table(spark, tmp_path):
     assert as_bag(got.collect()) == as_bag(expected.collect())
 
 
+@pytest.mark.parametrize("job", [jobs.streaming_medal_standings])
+def test_seen_rows_lie_in_tables_not_in_stream_state(spark, tmp_path, job):
+    assert job(spark, data_dir(FOLDER), str(tmp_path)).count() > 0
+    assert (tmp_path / "checkpoint").exists() and not (tmp_path / "checkpoint" / "state").exists()
+
+
 def test_landing_streams_match_batch(spark, tmp_path):
     folder = data_dir(FOLDER)
     landing = read_table(spark, folder, "landing_files")
