@@ -41,6 +41,11 @@ def test_results_build_shuffles_three_times(spark, capsys):
     assert len(exchanges) == 2
 
 
+def test_medal_chances_come_from_stored_features(spark, capsys):
+    """Scoring doesn't build the features again."""
+    assert "Exchange" not in plan_text(jobs.medal_chance_model(spark, data_dir("sf0.001")), capsys)
+
+
 @pytest.mark.parametrize("job", [jobs.athlete_birth_years, jobs.conflicting_entries])
 def test_reports_per_person_shuffle_the_entries_once(spark, capsys, job):
     text = plan_text(job(spark, data_dir("sf0.001")), capsys)
