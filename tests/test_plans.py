@@ -46,6 +46,12 @@ def test_medal_chances_come_from_stored_features(spark, capsys):
     assert "Exchange" not in plan_text(jobs.medal_chance_model(spark, data_dir("sf0.001")), capsys)
 
 
+def test_landing_checks_parse_the_entries_once(spark, capsys):
+    text = plan_text(jobs.validate_landing_batch(spark, data_dir("sf0.001")), capsys)
+    # The regions, twice; the entries; their headers.
+    assert len([line for line in text.splitlines() if line.startswith("ReadSchema") and "body" in line]) == 4
+
+
 @pytest.mark.parametrize("job", [jobs.athlete_birth_years, jobs.conflicting_entries])
 def test_reports_per_person_shuffle_the_entries_once(spark, capsys, job):
     text = plan_text(job(spark, data_dir("sf0.001")), capsys)
