@@ -53,7 +53,7 @@ def test_medal_standings_match_batch_table(spark, tmp_path):
     assert as_bag(got.collect()) == as_bag(expected.collect())
 
 
-@pytest.mark.parametrize("job", [jobs.streaming_medal_standings])
+@pytest.mark.parametrize("job", [jobs.streaming_medal_standings, jobs.streaming_dedup_entries])
 def test_seen_rows_lie_in_tables_not_in_stream_state(spark, tmp_path, job):
     assert job(spark, data_dir(FOLDER), str(tmp_path)).count() > 0
     assert (tmp_path / "checkpoint").exists() and not (tmp_path / "checkpoint" / "state").exists()
