@@ -48,8 +48,8 @@ def test_medal_chances_come_from_stored_features(spark, capsys):
 
 def test_landing_checks_parse_the_entries_once(spark, capsys):
     text = plan_text(jobs.validate_landing_batch(spark, data_dir("sf0.001")), capsys)
-    # The regions, twice; the entries; their headers.
-    assert len([line for line in text.splitlines() if line.startswith("ReadSchema") and "body" in line]) == 4
+    # The entries and their headers; the records of the regions are kept.
+    assert len([line for line in text.splitlines() if line.startswith("ReadSchema") and "body" in line]) == 2
 
 
 @pytest.mark.parametrize("job", [jobs.athlete_birth_years, jobs.conflicting_entries])
