@@ -146,3 +146,21 @@ def test_folder_reader_fails_on_long_record(spark, tmp_path):
     path.write_text(",a\n1,x,extra\n")
     with pytest.raises(Exception, match="longer than its header"):
         read_raw_csv(spark, str(path)).collect()
+
+
+def test_folder_reader_splits_files_without_breaks_in_quotes(spark, tmp_path):
+    from podium.sources.folder import read_raw_csv
+    # Made-up records: quotes and commas in fields, and in one file also a line break.
+    rows = [f'{i},"a ""b"", c{i}",5" gun' for i in range(200)]
+    (tmp_path / "lines.csv").write_text("\n".join([",x,y", *rows]) + "\n")
+    (tmp_path / "stream.csv").write_text("\n".join([",x,y", *rows, '200,"p\n1,q",w']) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    try:
+        lines, stream = (read_raw_csv(spark, str(tmp_path / f"{name}.csv")) for name in ("lines", "stream"))
+        expected = [(str(i), f'a "b", c{i}', '5" gun') for i in range(200)]
+        assert lines.rdd.getNumPartitions() > 1 and stream.rdd.getNumPartitions() == 1
+        assert sorted(map(tuple, lines.collect())) == sorted(expected)
+        assert sorted(map(tuple, stream.collect())) == sorted([*expected, ("200", "p\n1,q", "w")])
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
