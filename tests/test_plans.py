@@ -41,6 +41,15 @@ def test_results_build_shuffles_three_times(spark, capsys):
     assert len(exchanges) == 2
 
 
+@pytest.mark.parametrize("job", [jobs.report_suite])
+def test_entries_move_without_their_hashed_identity(spark, capsys, job):
+    """Hashes don't compress; the key is worked out where the entries arrive."""
+    text = plan_text(job(spark, data_dir("sf0.001")), capsys)
+    moved = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)$", text, re.M)
+    entries = [columns for columns in moved if "Name#" in columns]
+    assert entries and not any("identity_key" in columns for columns in entries)
+
+
 def test_medal_chances_come_from_stored_features(spark, capsys):
     """Scoring doesn't build the features again."""
     assert "Exchange" not in plan_text(jobs.medal_chance_model(spark, data_dir("sf0.001")), capsys)
