@@ -5,7 +5,9 @@ import re
 import pytest
 
 from podium import jobs
+from podium.functions.keys import row_md5
 from podium.plans import reports
+from podium.sources import csvtext
 from tests.conftest import data_dir
 
 
@@ -50,6 +52,15 @@ def test_entries_move_without_their_hashed_identity(spark, capsys, job):
     assert entries and not any("identity_key" in columns for columns in entries)
 
 
+def test_landed_values_are_looked_up_once(spark, capsys):
+    records = spark.createDataFrame([("f", ["a", "b"], ["1", "x", "NA"])], "folder string, columns array<string>, fields array<string>")
+    table = csvtext.typed_table(records, "f", {"b": "string", "a": "string", "c": "string"})
+    assert [tuple(r) for r in table.collect()] == [("1", None, "x", None)]
+    keys = table.select(*[row_md5(c, "idx") for c in ("a", "b", "c")])
+    searches = re.findall(r"array_position", plan_text(keys, capsys))
+    assert len(searches) <= 4  # however many columns there are and uses they have
+
+
 def test_medal_chances_come_from_stored_features(spark, capsys):
     """Scoring doesn't build the features again."""
     assert "Exchange" not in plan_text(jobs.medal_chance_model(spark, data_dir("sf0.001")), capsys)
