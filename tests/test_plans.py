@@ -43,7 +43,7 @@ def test_results_build_shuffles_three_times(spark, capsys):
     assert len(exchanges) == 2
 
 
-@pytest.mark.parametrize("job", [jobs.report_suite])
+@pytest.mark.parametrize("job", [jobs.report_suite, jobs.female_share_by_decade])
 def test_entries_move_without_their_hashed_identity(spark, capsys, job):
     """Hashes don't compress; the key is worked out where the entries arrive."""
     text = plan_text(job(spark, data_dir("sf0.001")), capsys)
